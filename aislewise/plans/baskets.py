@@ -35,7 +35,7 @@ def product_dimension(products: DataFrame, aisles: DataFrame, departments: DataF
     )
 
 
-def enrich_lines(tables: BasketTables) -> DataFrame:
+def enrich_lines(tables: BasketTables, extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
     """The flat order-line fact from any line table (prior or train).
 
     One line per (order, product) is kept, paired with every order row of its
@@ -46,12 +46,14 @@ def enrich_lines(tables: BasketTables) -> DataFrame:
     for popular products.
     """
     lines = keep_first_line(tables.lines.select("order_id", "product_id", "add_to_cart_order", "reordered"))
-    orders = tables.orders.select("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
+    orders = tables.orders.select(
+        "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", *extra_order_columns
+    )
     products = small_side(product_dimension(tables.products, tables.aisles, tables.departments))
     return (
         lines.join(orders, "order_id", "inner")
         .join(products, "product_id", "left")
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *extra_order_columns)
     )
 
 
@@ -83,8 +85,10 @@ def kpi_product_reorder(fact: DataFrame, minimum: int = 10) -> DataFrame:
     )
 
 
-def fact_from(spark: SparkSession, base_dir: str, lines: str = "order_lines_prior") -> DataFrame:
-    return enrich_lines(read_baskets(spark, base_dir, lines))
+def fact_from(
+    spark: SparkSession, base_dir: str, lines: str = "order_lines_prior", extra_order_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    return enrich_lines(read_baskets(spark, base_dir, lines), extra_order_columns)
 
 
 def enrich_order_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
