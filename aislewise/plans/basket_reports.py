@@ -186,7 +186,8 @@ def stratified_line_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
     """
     cols = fact.columns
     copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    draw = (F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")) & F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")).bitwiseAND(F.lit((1 << 53) - 1))
+    draw = bits.cast("double") / F.lit(float(1 << 53))
     return fact.withColumn("_copy", copy).filter(draw < F.lit(fraction)).select(*cols)
 
 

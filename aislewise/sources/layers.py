@@ -59,8 +59,9 @@ class LayerStore:
         binds by position. The count is observed during the write itself.
         """
         self.declare(layer, name, schema, partition_by)
-        location = f"{self.root}/{layer}/{name}/run={self.run_id}"
-        observed = Observation(f"{layer}_{name}_{self.run_id}")
+        write_id = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
+        location = f"{self.root}/{layer}/{name}/run={write_id}"
+        observed = Observation(f"{layer}_{name}_{write_id}")
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         writer = rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
