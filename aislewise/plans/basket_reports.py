@@ -113,6 +113,15 @@ def days_gap_reorder_rate(fact_with_gap: DataFrame) -> DataFrame:
     )
 
 
+def hourly_reorder_heatmap(fact: DataFrame) -> DataFrame:
+    """Lines and reorder rate per weekday and hour of the order: when repeat
+    shopping happens, next to the plain order-time heatmap."""
+    return fact.groupBy("order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        round_half_up(F.avg("reordered"), 3).alias("reorder_rate"),
+    )
+
+
 def top_products_per_department(fact: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most ordered products of each department.
 
@@ -418,6 +427,10 @@ def days_gap_reorder_rate_query(spark: SparkSession, base_dir: str) -> DataFrame
     return days_gap_reorder_rate(fact_from(spark, base_dir, extra_order_columns=("days_since_prior_order",)))
 
 
+def hourly_reorder_heatmap_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hourly_reorder_heatmap(fact_from(spark, base_dir))
+
+
 def top_products_per_department_query(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     return top_products_per_department(fact_from(spark, base_dir), k)
 
@@ -572,6 +585,12 @@ SELECT uo.days_since_prior_order, count(*) AS line_count, {_half_up("avg(reorder
 FROM fact JOIN uo USING (order_id) GROUP BY uo.days_since_prior_order
 """
 
+HOURLY_REORDER_HEATMAP_SQL = f"""
+WITH {_FACT}
+SELECT order_dow, order_hour_of_day, count(*) AS line_count, {_half_up("avg(reordered)", 3)} AS reorder_rate
+FROM fact GROUP BY ALL
+"""
+
 TOP_PRODUCTS_PER_DEPARTMENT_SQL = f"""
 WITH {_FACT}, c AS (
   SELECT department, product_id, count(*) AS line_count FROM fact
