@@ -521,7 +521,7 @@ def product_catalog_audit_query(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the delivered tables.
+# Expected results as SQL (DuckDB dialect) over views named after the delivered tables.
 
 
 _HALF_UP = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)), {n}) AS DOUBLE)"

@@ -104,7 +104,7 @@ def copurchase_rank_query(spark: SparkSession, base_dir: str, min_orders: int =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the delivered tables.
+# Expected results as SQL (DuckDB dialect) over views named after the delivered tables.
 
 _BASKETS = f"""b AS (SELECT DISTINCT order_id AS basket, product_id AS item
               FROM ({ORDER_LINES_ENRICHED_SQL}) WHERE product_id IS NOT NULL)"""

@@ -298,7 +298,7 @@ def snapshot_changes_query(spark: SparkSession, base_dir: str, cutoff: str | Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the queries above return, over
+# Expected results as SQL (DuckDB dialect) stating what the queries above return, over
 # views named after the delivered tables. Tests compare each query with it.
 
 _HALF_UP = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18)), {n}) AS DOUBLE)"

@@ -189,7 +189,7 @@ def landing_autoload_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the streams' final results.
+# Expected results as SQL (DuckDB dialect) of the streams' final results.
 
 INCREMENTAL_SALES_LOAD_SQL = SALES_CLEAN_SQL
 
