@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import round_half_up
-from aislewise.operators.dedup import first_line_order, keep_first_line
+from aislewise.operators.dedup import keep_first_line
 from aislewise.operators.lookup import small_side
 from aislewise.operators.scalar import attach_row, with_totals
 from aislewise.plans.baskets import (
@@ -358,17 +358,23 @@ def order_line_quarantine(lines: DataFrame, orders: DataFrame, products: DataFra
     reason that applies. Existence checks are semi-joins against distinct
     keys, so repeated orders or products never multiply lines here."""
     cols = lines.columns
-    rank = F.row_number().over(Window.partitionBy("order_id", "product_id").orderBy(*first_line_order(), F.col("ingested_at").asc()))
+    ided = lines.withColumns({"_rid": F.monotonically_increasing_id(), "_key": F.struct("order_id", "product_id")})
+    # The line the fact keeps per (order, product), found map-side combined
+    # and joined back on the key, so a hot key is split, not gathered.
+    winner = F.struct(
+        F.col("add_to_cart_order"), F.col("reordered").isNull(), F.col("reordered"), F.col("ingested_at"), F.col("_rid")
+    )
+    kept = ided.groupBy("_key").agg(F.min(winner)["_rid"].alias("_kept"))
     order_ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = products.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("_has_product", F.lit(True))
     flagged = (
-        lines.withColumn("_copy", rank)
+        ided.join(kept, "_key", "left")
         .join(order_ids, "order_id", "left")
         .join(small_side(product_ids), "product_id", "left")
     )
     reason = (
         F.when(F.col("product_id").isNull(), "null_product")
-        .when(F.col("_copy") > 1, "duplicate_key")
+        .when(F.col("_rid") != F.col("_kept"), "duplicate_key")
         .when(F.col("_has_order").isNull(), "orphan_order")
         .when(F.col("_has_product").isNull(), "unknown_product")
         .when(F.col("reordered").isNull(), "null_flag")

@@ -211,33 +211,35 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     """Bronze sales rows that cleaning drops, merges or cannot fully use, each
     with the first reason that applies.
 
-    Copies of a sale are numbered inside the group of equal rows; every copy
-    but the one with the earliest load time is a duplicate. The window
-    partitions by the whole sale key, so the shuffle spreads across sales.
+    In each set of rows that cleaning merges, the row kept is the one with
+    the earliest load time; every other row is a duplicate. The kept row per
+    sale is found by a grouping (combined map-side, so a sale repeated in a
+    third of all rows costs one row per partition) and joined back on the
+    sale as a struct key, a join whose hot keys adaptive execution splits.
     """
     cols = raw.columns
-    trimmed = raw.select(
+    keyed = raw.select(
         *cols,
         trim_spaces("category").alias("_category"),
         trim_spaces("segment").alias("_segment"),
+        F.monotonically_increasing_id().alias("_rid"),
     )
-    key = ["date_text", "_category", "price", "discount_pct", "_segment", "marketing_spend", "units"]
-    rank = F.row_number().over(
-        Window.partitionBy(*key).orderBy(F.col("ingested_at").asc(), F.col("category").asc(), F.col("segment").asc())
+    key = F.struct("date_text", "_category", "price", "discount_pct", "_segment", "marketing_spend", "units")
+    keyed = keyed.withColumn("_key", key)
+    first = (
+        keyed.filter(F.col("price").isNotNull() & F.col("units").isNotNull())
+        .groupBy("_key")
+        .agg(F.min(F.struct("ingested_at", "category", "segment", "_rid"))["_rid"].alias("_first"))
     )
+    flagged = keyed.join(first, "_key", "left")
     reason = (
         F.when(F.col("price").isNull(), "missing_price")
         .when(F.col("units").isNull(), "missing_units")
-        .when(F.col("_copy") > 1, "duplicate")
+        .when(F.col("_rid") != F.col("_first"), "duplicate")
         .when(~is_day_first_date("date_text"), "bad_date")
         .when(F.col("discount_pct").isNull(), "missing_discount")
     )
-    return (
-        trimmed.withColumn("_copy", rank)
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(*cols, "reason")
-    )
+    return flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*cols, "reason")
 
 
 # ---------------------------------------------------------------------------
