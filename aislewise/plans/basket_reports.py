@@ -185,19 +185,36 @@ def heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     return counted.filter(F.col("est_lines") > F.lit(share) * F.col("_total")).select("product_id", "est_lines")
 
 
-def stratified_line_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def stratified_line_sample(fact: DataFrame, fraction: float = 0.01, seed: int = 17, block: int = 1024) -> DataFrame:
     """Keep each fact row independently with probability ``fraction``.
 
-    The draw is a hash of the row's identity and the seed, not a random
-    stream, so it does not depend on how rows are partitioned and reruns
-    give the same rows. Identical copies of a row are told apart by their
-    number within the copies, which are few per (order, product).
+    Copy ``j`` of a distinct row is kept when a hash of the row, ``j`` and
+    the seed falls below ``fraction``: a draw that does not depend on how
+    rows are partitioned, so reruns give the same rows. Identical rows are
+    first counted map-side; the draws of a row's copies are then taken in
+    blocks of ``block`` copies, and rows with more copies than one block
+    have their blocks spread over tasks, so a row repeated in a large share
+    of the fact is never sampled inside one task.
     """
     cols = fact.columns
-    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")).bitwiseAND(F.lit((1 << 53) - 1))
-    draw = bits.cast("double") / F.lit(float(1 << 53))
-    return fact.withColumn("_copy", copy).filter(draw < F.lit(fraction)).select(*cols)
+    distinct = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    )
+    starts = F.sequence(F.lit(0), ((F.col("_c") - 1) / F.lit(block)).cast("long"))
+    small = distinct.filter(F.col("_c") <= block).withColumn("_b", F.lit(0).cast("long"))
+    large = (
+        distinct.filter(F.col("_c") > block)
+        .withColumn("_b", F.explode(starts))
+        .repartition("_h", "_b")
+    )
+    threshold = int(fraction * float(1 << 53))
+    kept = F.expr(
+        f"aggregate(sequence(_b * {block} + 1, least(_c, (_b + 1) * {block})), 0, "
+        f"(acc, j) -> acc + if((xxhash64(_h, j) & {(1 << 53) - 1}) < {threshold}, 1, 0))"
+    )
+    blocks = small.unionByName(large).withColumn("_k", kept).filter(F.col("_k") > 0)
+    rows = blocks.select(F.explode(F.array_repeat(F.struct(*[F.col(c) for c in cols]), F.col("_k"))).alias("_r"))
+    return rows.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def user_product_history(fact: DataFrame) -> DataFrame:
