@@ -81,6 +81,32 @@ def copurchase_rank(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     return ranks.select(F.col("node").alias("product_id"), "score")
 
 
+def aisle_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
+    """How much more often two aisles share a basket than chance would have
+    it: for each pair of aisles (by name) in at least ``min_orders`` baskets,
+    the baskets holding both, and lift = both * N / (baskets with a *
+    baskets with b). The item-level pair counting, with aisles as items."""
+    aisles = (
+        fact.filter(F.col("product_id").isNotNull() & F.col("aisle").isNotNull())
+        .select(F.col("order_id").alias("basket"), F.col("aisle").alias("item"))
+        .distinct()
+    )
+    total = baskets_of(fact).select("basket").distinct().count()
+    pairs = pair_counts(aisles, min_orders)
+    support = item_support(aisles)
+    a = support.select(F.col("item").alias("item_a"), F.col("baskets").alias("_a"))
+    b = support.select(F.col("item").alias("item_b"), F.col("baskets").alias("_b"))
+    return pairs.join(a, "item_a").join(b, "item_b").select(
+        F.col("item_a").alias("aisle_a"), F.col("item_b").alias("aisle_b"),
+        F.col("pair_baskets").alias("order_count"),
+        (F.col("pair_baskets") * F.lit(float(total)) / (F.col("_a") * F.col("_b"))).alias("lift"),
+    )
+
+
+def aisle_affinity_query(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
+    return aisle_affinity(fact_from(spark, base_dir), min_orders)
+
+
 def product_pair_counts_query(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
     return product_pair_counts(fact_from(spark, base_dir), min_orders)
 
@@ -126,3 +152,15 @@ SELECT antecedent, consequent, pair_orders, pair_orders / n.n AS support, pair_o
        (pair_orders / sa.k) / (sc.k / n.n) AS lift
 FROM p, n, s sa, s sc WHERE sa.item = antecedent AND sc.item = consequent AND pair_orders / sa.k >= 0.1
 """
+
+AISLE_AFFINITY_SQL = f"""
+WITH {_BASKETS},
+f AS ({ORDER_LINES_ENRICHED_SQL}),
+a AS (SELECT DISTINCT order_id AS basket, aisle AS item FROM f WHERE product_id IS NOT NULL AND aisle IS NOT NULL),
+n AS (SELECT count(DISTINCT basket) AS n FROM b),
+s AS (SELECT item, count(*) AS k FROM a GROUP BY item),
+p AS (SELECT x.item AS aisle_a, y.item AS aisle_b, count(*) AS order_count
+      FROM a x JOIN a y ON x.basket = y.basket AND x.item < y.item GROUP BY ALL HAVING count(*) >= 20)
+SELECT aisle_a, aisle_b, order_count, order_count * n.n / (sa.k * sb.k) AS lift
+FROM p, n, s sa, s sb WHERE sa.item = aisle_a AND sb.item = aisle_b
+"""

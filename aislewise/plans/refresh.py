@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise.plans.baskets import kpi_aisle_orders, kpi_product_reorder, enrich_lines
 from aislewise.plans.sales import clean_sales, kpi_category_sales
-from aislewise.session import scratch_dir
+from aislewise.session import cut_lineage, scratch_dir
 from aislewise.sources import schemas as S
 from aislewise.sources.landing import audit_files, parse_files
 from aislewise.sources.layers import LayerStore
@@ -232,8 +232,10 @@ def kpi_consistency_checks_query(spark: SparkSession, base_dir: str) -> DataFram
     from aislewise.plans.baskets import fact_from
     from aislewise.plans.sales import sales_clean_from
 
-    sales_clean = sales_clean_from(spark, base_dir)
-    fact = fact_from(spark, base_dir)
+    # Silver is read by several checks: materialise it once in the shared
+    # checkpoint folder, as the refresh does by writing it.
+    sales_clean = cut_lineage(sales_clean_from(spark, base_dir))
+    fact = cut_lineage(fact_from(spark, base_dir))
     checks = kpi_consistency_checks(
         sales_clean, fact, kpi_category_sales(sales_clean), kpi_aisle_orders(fact), kpi_product_reorder(fact, 10)
     )

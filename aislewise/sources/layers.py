@@ -39,17 +39,20 @@ class LayerStore:
         return f"{self.database(layer)}.{name}"
 
     def declare(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create the database and an empty typed table if absent."""
+        """Create the layer's database and the typed table if absent (DDL
+        only; rows arrive with the first write)."""
         db = self.database(layer)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
         if self.spark.catalog.tableExists(f"{db}.{name}"):
             return
         location = f"{self.root}/{layer}/{name}/declared"
-        empty = self.spark.createDataFrame([], schema)
-        writer = empty.write.mode("errorifexists").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.option("path", location).saveAsTable(self.table(layer, name))
+        self.spark.sql(self._ddl(layer, name, schema, partition_by, location, "IF NOT EXISTS "))
+
+    def _ddl(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str], location: str,
+             if_not_exists: str = "") -> str:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        return f"CREATE TABLE {if_not_exists}{self.table(layer, name)} ({cols}) USING parquet{parts} LOCATION '{location}'"
 
     def write(self, df: DataFrame, layer: str, name: str, schema: StructType,
               partition_by: Sequence[str] = ()) -> int:
@@ -73,9 +76,7 @@ class LayerStore:
     def _point(self, layer: str, name: str, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
         table = self.table(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{location}'")
+        self.spark.sql(self._ddl(layer, name, schema, partition_by, location))
         if partition_by:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
