@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,20 +74,28 @@ _BRONZE = (
 )
 
 
+def _write_layer(store: LayerStore, layer: str, jobs: list[tuple]) -> list[tuple[str, str, int]]:
+    """Write the independent tables of one layer as concurrent Spark jobs
+    (Spark schedules their tasks side by side); counts in the given order."""
+    def one(job):
+        name, df, schema, parts = job
+        return (layer, name, store.write(df, layer, name, schema, parts))
+
+    with ThreadPoolExecutor(max_workers=min(4, len(jobs))) as pool:
+        return list(pool.map(one, jobs))
+
+
 def full_refresh(spark: SparkSession, source_dir: str, store: LayerStore, minimum: int = 10) -> DataFrame:
     """Rebuild all twelve layer tables in dependency order.
 
-    Every table is read back from its written copy before the next layer
-    uses it, so each layer starts from stored data with a short lineage.
-    Returns (layer, table_name, rows) for each table.
+    Tables of one layer do not depend on each other and are written
+    concurrently; every table is read back from its written copy before the
+    next layer uses it, so each layer starts from stored data with a short
+    lineage. Returns (layer, table_name, rows) for each table.
     """
-    counts: list[tuple[str, str, int]] = []
-    for name, source, schema, parts in _BRONZE:
-        rows = store.write(read_source(spark, source_dir, source), "bronze", name, schema, parts)
-        counts.append(("bronze", name, rows))
-
-    sales_clean = clean_sales(store.read("bronze", "sales_raw"))
-    counts.append(("silver", "sales_clean", store.write(sales_clean, "silver", "sales_clean", S.SALES_CLEAN)))
+    counts = _write_layer(store, "bronze", [
+        (name, read_source(spark, source_dir, source), schema, parts) for name, source, schema, parts in _BRONZE
+    ])
     baskets = BasketTables(
         lines=store.read("bronze", "order_lines_prior"),
         orders=store.read("bronze", "orders"),
@@ -94,17 +103,17 @@ def full_refresh(spark: SparkSession, source_dir: str, store: LayerStore, minimu
         aisles=store.read("bronze", "aisles"),
         departments=store.read("bronze", "departments"),
     )
-    counts.append(("silver", "order_lines_enriched",
-                   store.write(enrich_lines(baskets), "silver", "order_lines_enriched", S.ORDER_LINES_ENRICHED)))
-
+    counts += _write_layer(store, "silver", [
+        ("sales_clean", clean_sales(store.read("bronze", "sales_raw")), S.SALES_CLEAN, ()),
+        ("order_lines_enriched", enrich_lines(baskets), S.ORDER_LINES_ENRICHED, ()),
+    ])
     silver_sales = store.read("silver", "sales_clean")
     fact = store.read("silver", "order_lines_enriched")
-    counts.append(("gold", "kpi_category_sales",
-                   store.write(kpi_category_sales(silver_sales), "gold", "kpi_category_sales", S.KPI_CATEGORY_SALES)))
-    counts.append(("gold", "kpi_aisle_orders",
-                   store.write(kpi_aisle_orders(fact), "gold", "kpi_aisle_orders", S.KPI_AISLE_ORDERS)))
-    counts.append(("gold", "kpi_product_reorder",
-                   store.write(kpi_product_reorder(fact, minimum), "gold", "kpi_product_reorder", S.KPI_PRODUCT_REORDER)))
+    counts += _write_layer(store, "gold", [
+        ("kpi_category_sales", kpi_category_sales(silver_sales), S.KPI_CATEGORY_SALES, ()),
+        ("kpi_aisle_orders", kpi_aisle_orders(fact), S.KPI_AISLE_ORDERS, ()),
+        ("kpi_product_reorder", kpi_product_reorder(fact, minimum), S.KPI_PRODUCT_REORDER, ()),
+    ])
     return spark.createDataFrame(counts, "layer string, table_name string, rows long")
 
 

@@ -48,7 +48,7 @@ class SalesMerge:
 
     def new_sales(self, batch: DataFrame) -> DataFrame:
         """Sales of the batch not stored yet, merged within the batch."""
-        merged = merge_sales(usable_sales(batch)).withColumn("order_date", day_first_date("date_text"))
+        merged = merge_sales(usable_sales(batch)).withColumn("order_date", day_first_date("date_text")).persist()
         stored = self.state()
         dates = [r[0] for r in merged.select("order_date").distinct().collect()]
         known = [d for d in dates if d is not None]
@@ -77,7 +77,9 @@ def incremental_sales_load(spark: SparkSession, loads_folder: str, state_root: s
     merge = SalesMerge(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge.append(merge.new_sales(batch.drop("load_date")), batch_id)
+        new = merge.new_sales(batch.drop("load_date")).persist()
+        merge.append(new, batch_id)
+        new.unpersist()
 
     stream = read_loads(spark, loads_folder, S.SALES_RAW).writeStream.foreachBatch(apply)
     _run(stream, f"{state_root}/_checkpoint")
@@ -97,7 +99,7 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
     merge = SalesMerge(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = merge.new_sales(batch.drop("load_date"))
+        new = merge.new_sales(batch.drop("load_date")).persist()
         counted = finish_sales(new.drop("order_date")).withColumn("load_date", F.to_date("ingested_at"))
         counted = counted.persist()
         loads = read_parts(spark, f"{state_root}/load_max", LOAD_MAX)
@@ -123,6 +125,7 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
         write_once(per_load, f"{state_root}/load_max/batch={batch_id:08d}")
         merge.append(new, batch_id)
         counted.unpersist()
+        new.unpersist()
 
     stream = read_loads(spark, loads_folder, S.SALES_RAW).writeStream.foreachBatch(apply)
     _run(stream, f"{state_root}/_checkpoint")
