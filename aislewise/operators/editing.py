@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.lookup import small_side
+from aislewise.session import cut_lineage
 
 
 class EditConflictError(ValueError):
@@ -22,8 +23,16 @@ class EditConflictError(ValueError):
 
 def _identified(df: DataFrame) -> DataFrame:
     """``df`` with its row value as one struct (NULL fields compare equal in
-    joins and groupings) and an id that is stable for a given input."""
-    return df.select(*df.columns, F.struct(*df.columns).alias("_row"), F.monotonically_increasing_id().alias("_rid"))
+    joins and groupings) and a row id.
+
+    The rows are checkpointed with their ids to the shared checkpoint folder
+    before use: the plan reads them in several branches, and an id drawn
+    again after a lost executor could differ when the input comes out of a
+    shuffle. The output rewrites the whole table anyway, so this adds one
+    write of it.
+    """
+    with_id = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
+    return with_id.select(*df.columns, F.struct(*df.columns).alias("_row"), "_rid")
 
 
 def _targeted(identified: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -372,8 +372,10 @@ def conflicting_line_flags(lines: DataFrame) -> DataFrame:
 
 def order_line_quarantine(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Delivered lines that the fact build drops or degrades, with the first
-    reason that applies. Existence checks are semi-joins against distinct
-    keys, so repeated orders or products never multiply lines here."""
+    reason that applies. Existence checks are joins against distinct keys,
+    so repeated orders or products never multiply lines here. Row ids are
+    drawn on the scan of the delivered lines, whose partitions are the same
+    on every read."""
     cols = lines.columns
     ided = lines.withColumns({"_rid": F.monotonically_increasing_id(), "_key": F.struct("order_id", "product_id")})
     # The line the fact keeps per (order, product), found map-side combined

@@ -216,6 +216,8 @@ def sales_quarantine(raw: DataFrame) -> DataFrame:
     sale is found by a grouping (combined map-side, so a sale repeated in a
     third of all rows costs one row per partition) and joined back on the
     sale as a struct key, a join whose hot keys adaptive execution splits.
+    Row ids are drawn on the scan of the delivered table, whose partitions
+    are the same on every read, so both branches agree on them.
     """
     cols = raw.columns
     keyed = raw.select(
