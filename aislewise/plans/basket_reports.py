@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import round_half_up
 from aislewise.operators.dedup import keep_first_line
 from aislewise.operators.lookup import small_side
+from aislewise.operators.relational import top_k
 from aislewise.operators.scalar import attach_row, with_totals
 from aislewise.plans.baskets import (
     ORDER_LINES_ENRICHED_SQL,
@@ -306,9 +307,8 @@ def top_reorder_products(kpi: DataFrame, k: int = 10) -> DataFrame:
         F.col("reorder_rate").desc(), F.col("times_ordered").desc(), F.col("product_id").asc(),
         F.col("product_name").asc_nulls_last(),
     ]
-    top = kpi.filter(F.col("reorder_rate").isNotNull()).orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).alias("rank"), "product_id", "product_name", "times_ordered", "reorder_rate")
+    top = top_k(kpi.filter(F.col("reorder_rate").isNotNull()), order, k)
+    return top.select("rank", "product_id", "product_name", "times_ordered", "reorder_rate")
 
 
 def busiest_departments(fact: DataFrame, k: int = 5) -> DataFrame:
@@ -319,8 +319,7 @@ def busiest_departments(fact: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.countDistinct("order_id").alias("order_count"), F.count("product_id").alias("line_count"))
     )
     order = [F.col("order_count").desc(), F.col("line_count").desc(), F.col("department").asc()]
-    top = per.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "department", "order_count", "line_count")
+    return top_k(per, order, k).select("rank", "department", "order_count", "line_count")
 
 
 def busiest_aisles(kpi: DataFrame, k: int = 10) -> DataFrame:
@@ -329,9 +328,8 @@ def busiest_aisles(kpi: DataFrame, k: int = 10) -> DataFrame:
         F.col("line_count").desc(), F.col("order_count").desc(), F.col("department").asc_nulls_last(),
         F.col("aisle").asc(),
     ]
-    top = kpi.filter(F.col("aisle").isNotNull()).orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"), "department", "aisle", "line_count", "order_count"
+    return top_k(kpi.filter(F.col("aisle").isNotNull()), order, k).select(
+        "rank", "department", "aisle", "line_count", "order_count"
     )
 
 

@@ -19,6 +19,7 @@ from aislewise.functions import (
     round_half_up,
     trim_spaces,
 )
+from aislewise.operators.relational import drop_blank_rows, require_not_null
 from aislewise.sources.tables import read_source
 
 # Columns that identify a distinct sale once category and segment are trimmed.
@@ -33,7 +34,9 @@ SALES_CLEAN_COLUMNS = [
 def usable_sales(raw: DataFrame) -> DataFrame:
     """Rows with a price and units, category and segment stripped of ASCII
     spaces; the raw date text is kept because it is part of the sale key."""
-    return raw.filter(F.col("price").isNotNull() & F.col("units").isNotNull()).select(
+    business = [c for c in raw.columns if c != "ingested_at"]
+    kept = require_not_null(drop_blank_rows(raw, business), ["price", "units"])
+    return kept.select(
         "date_text",
         trim_spaces("category").alias("category"),
         "price",
