@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FloatType, DoubleType, TimestampType, TimestampNTZType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 
 def _as_text(c, dtype):

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.plans.baskets import kpi_aisle_orders, kpi_product_reorder, enrich_lines
+from aislewise.plans.baskets import enrich_lines, kpi_aisle_orders, kpi_product_reorder
 from aislewise.plans.sales import clean_sales, kpi_category_sales
 from aislewise.session import cut_lineage, scratch_dir
 from aislewise.sources import schemas as S
@@ -38,23 +38,15 @@ def ingest_sales_files(store: LayerStore, landing: DataFrame, load_time: dt.date
 
 def ingest_basket_files(store: LayerStore, landing: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """Replace the bronze products, orders (partitioned by eval set) and
-    order-line tables from their files; one row per table with its rows."""
+    order-line tables from their files, as concurrent Spark jobs; one row
+    per table with its written rows."""
     at = _load_time(load_time)
-    counts = [
-        ("products", store.write(parse_files(landing, "products").withColumn("ingested_at", at),
-                                 "bronze", "products", _with_load_time(S.PRODUCTS))),
-        ("orders", store.write(parse_files(landing, "orders").withColumn("ingested_at", at),
-                               "bronze", "orders", S.BASKET_ORDERS, partition_by=("eval_set",))),
-        ("order_lines", store.write(parse_files(landing, "lines").withColumn("ingested_at", at),
-                                    "bronze", "order_lines", S.ORDER_LINES)),
-    ]
-    return store.spark.createDataFrame(counts, "table_name string, rows long")
-
-
-def _with_load_time(schema):
-    from pyspark.sql.types import StructField, TimestampType, StructType
-
-    return StructType(list(schema.fields) + [StructField("ingested_at", TimestampType(), True)])
+    written = _write_layer(store, "bronze", [
+        ("products", parse_files(landing, "products").withColumn("ingested_at", at), S.PRODUCTS_LOADED, ()),
+        ("orders", parse_files(landing, "orders").withColumn("ingested_at", at), S.BASKET_ORDERS, ("eval_set",)),
+        ("order_lines", parse_files(landing, "lines").withColumn("ingested_at", at), S.ORDER_LINES, ()),
+    ])
+    return store.spark.createDataFrame([(name, rows) for _, name, rows in written], "table_name string, rows long")
 
 
 def landing_file_audit(landing: DataFrame) -> DataFrame:

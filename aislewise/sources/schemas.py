@@ -24,6 +24,8 @@ SALES_RAW = _struct(
 DEPARTMENTS = _struct(("department_id", _L), ("department", _S))
 AISLES = _struct(("aisle_id", _L), ("aisle", _S))
 PRODUCTS = _struct(("product_id", _L), ("product_name", _S), ("aisle_id", _L), ("department_id", _L))
+# Products loaded from dropped files carry the load time like the other tables.
+PRODUCTS_LOADED = _struct(*[(f.name, f.dataType) for f in PRODUCTS.fields], ("ingested_at", _TS))
 BASKET_ORDERS = _struct(
     ("order_id", _L), ("user_id", _L), ("eval_set", _S), ("order_number", _I),
     ("order_dow", _I), ("order_hour_of_day", _I), ("days_since_prior_order", _D),

@@ -5,7 +5,6 @@ module."""
 from __future__ import annotations
 
 import csv
-import os
 import re
 from collections import Counter
 
