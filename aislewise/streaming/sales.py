@@ -28,6 +28,11 @@ PARTIALS = T.StructType([
     T.StructField("units", T.LongType()), T.StructField("sale_count", T.LongType()),
 ])
 LOAD_MAX = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("max_order_date", T.DateType())])
+CLOSED = T.StructType([
+    T.StructField("order_date", T.DateType()), T.StructField("category", T.StringType()),
+    T.StructField("revenue", T.DoubleType()), T.StructField("units", T.LongType()),
+    T.StructField("sale_count", T.LongType()),
+])
 
 
 class SalesMerge:
@@ -94,7 +99,9 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
     load is the greatest sale date among the sales counted in all earlier
     loads, less ``lateness_days``; sales dated before it (or undated) are
     dropped. Per-day partial sums are appended per micro-batch and summed on
-    read; days before the latest watermark are final.
+    read. Days before the next load's watermark are final: their totals are
+    appended once to ``closed`` (see :func:`closed_days`). Returns the totals
+    of every day, closed or still open.
     """
     merge = SalesMerge(spark, state_root)
 
@@ -124,6 +131,16 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
         write_once(partial, f"{state_root}/partials/batch={batch_id:08d}")
         write_once(per_load, f"{state_root}/load_max/batch={batch_id:08d}")
         merge.append(new, batch_id)
+        # Days before the next load's watermark can receive no more sales:
+        # emit their totals once, after the days emitted so far.
+        latest = read_parts(spark, f"{state_root}/load_max", LOAD_MAX).agg(F.max("max_order_date")).first()[0]
+        if latest is not None:
+            closing = F.date_sub(F.lit(latest), lateness_days)
+            emitted = read_parts(spark, f"{state_root}/closed", CLOSED).agg(F.max("order_date")).first()[0]
+            days = read_parts(spark, f"{state_root}/partials", PARTIALS).filter(F.col("order_date") < closing)
+            if emitted is not None:
+                days = days.filter(F.col("order_date") > F.lit(emitted))
+            write_once(daily_category_totals(days), f"{state_root}/closed/batch={batch_id:08d}")
         counted.unpersist()
         new.unpersist()
 
@@ -132,6 +149,11 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
     return daily_category_totals(read_parts(spark, f"{state_root}/partials", PARTIALS))
 
 
+def closed_days(spark: SparkSession, state_root: str) -> DataFrame:
+    """Daily category totals emitted so far, each day once, as final."""
+    return read_parts(spark, f"{state_root}/closed", CLOSED)
+
+
 def daily_category_totals(partials: DataFrame) -> DataFrame:
     return partials.groupBy("order_date", "category").agg(
         F.when(F.sum("revenues") > 0, F.round(F.sum("revenue"), 2).cast("double")).alias("revenue"),

@@ -53,6 +53,13 @@ def test_daily_category_stream_resumes(spark, sf001):
     want_cols, want = duck_rows(duck(sf001), sales_streams.STREAM_DAILY_CATEGORY_SALES_SQL)
     assert cols == want_cols and got == want
     assert SALES_CLEAN_SQL in sales_streams.STREAM_DAILY_CATEGORY_SALES_SQL
+    closed = sales_streams.closed_days(spark, f"{root}/state")
+    # every emitted day is emitted once, with its final totals, and is older
+    # than the latest sale date by more than the allowance
+    assert closed.count() == closed.select("order_date", "category").distinct().count() > 0
+    assert closed.exceptAll(final).count() == 0
+    latest = final.agg(F.max("order_date")).first()[0]
+    assert closed.agg(F.max("order_date")).first()[0] < latest - dt.timedelta(days=7)
 
 
 def test_basket_stream_resumes_with_late_orders(spark, sf001):
