@@ -64,12 +64,15 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     transitions = cut_lineage(
         sym.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
+    nodes = out_weight.select(F.col("src").alias("node"))
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
     teleport = (1.0 - damping) / n
-    ranks = cut_lineage(nodes.withColumn("score", F.lit(1.0 / n)))
+    # Without the teleport, a walk on an undirected graph settles in
+    # proportion to weighted degree; starting there needs far fewer rounds.
+    total = out_weight.agg(F.sum("_out")).first()[0]
+    ranks = cut_lineage(out_weight.select(F.col("src").alias("node"), (F.col("_out") / F.lit(total)).alias("score")))
     for round_no in range(1, max_rounds + 1):
         received = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("score")).alias("_in")
