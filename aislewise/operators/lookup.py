@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# A lookup side is broadcast only when it holds at most this many rows;
-# above it the join shuffles and adaptive execution splits skewed keys.
+# A lookup side is broadcast only when it holds at most this many rows and
+# about this many bytes; above either, the join shuffles and adaptive
+# execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of a row: text by its length, every other
+    field at eight bytes."""
+    size = F.lit(0)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) + F.lit(8)
+        else:
+            size = size + F.lit(8)
+    return size
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even on a
-    large table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows of at most ``max_bytes``
+    in all. One job over at most ``max_rows + 1`` rows, so the check stays
+    cheap even when the table turns out to be large."""
+    probe = df.limit(max_rows + 1)
+    rows, size = probe.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its size is checked to be small, else
     unchanged so that Spark picks a shuffled join."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df

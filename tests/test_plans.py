@@ -54,3 +54,15 @@ def test_filters_reach_the_scan(spark, sf001):
     df = read_source(spark, sf001, "sales_records").filter(F.col("segment") == "Loyalty")
     scan = [line for line in plan_of(df).splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(segment), EqualTo(segment,Loyalty)]" in scan
+
+
+def test_broadcast_only_below_checked_size(spark):
+    from aislewise.operators.lookup import fits_broadcast, small_side
+
+    small = spark.range(100).withColumn("name", F.lit("x" * 10))
+    wide = spark.range(1000).withColumn("name", F.lit("x" * 1000))
+    assert fits_broadcast(small) and not fits_broadcast(small, max_rows=99)
+    assert not fits_broadcast(wide, max_bytes=100_000)
+    # a side over the limit comes back unchanged, with no broadcast hint
+    assert small_side(small, max_rows=10) is small
+    assert small_side(small) is not small
