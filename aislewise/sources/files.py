@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder (and its parents) if absent."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def write_once(df: DataFrame, final: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as Parquet to ``final`` unless it is already there.
 

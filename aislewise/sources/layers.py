@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewise.sources.files import make_folder
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -46,6 +48,7 @@ class LayerStore:
         if self.spark.catalog.tableExists(f"{db}.{name}"):
             return
         location = f"{self.root}/{layer}/{name}/declared"
+        make_folder(self.spark, location)
         self.spark.sql(self._ddl(layer, name, schema, partition_by, location, "IF NOT EXISTS "))
 
     def _ddl(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str], location: str,
