@@ -2,7 +2,7 @@
 
 Commands
 --------
-refresh  SOURCE ROOT [--prefix P]          rebuild all layer tables from delivered tables
+refresh  SOURCE ROOT [--prefix P]          rebuild all layer tables (and quarantines) from delivered tables
 publish  SOURCE ROOT TARGET VERSION        refresh, then export gold snapshot VERSION to TARGET
 audit    SOURCE                            validate the dropped files before ingestion
 
@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     store = LayerStore(spark, args.root, prefix=args.prefix)
     counts = refresh.full_refresh(spark, args.source, store)
     counts.show(truncate=False)
+    refresh.refresh_silver_extras(store).show(truncate=False)
     refresh.gate_refresh(refresh.kpi_consistency_checks(
         store.read("silver", "sales_clean"), store.read("silver", "order_lines_enriched"),
         store.read("gold", "kpi_category_sales"), store.read("gold", "kpi_aisle_orders"),

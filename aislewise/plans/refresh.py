@@ -109,6 +109,28 @@ def full_refresh(spark: SparkSession, source_dir: str, store: LayerStore, minimu
     return spark.createDataFrame(counts, "layer string, table_name string, rows long")
 
 
+def refresh_silver_extras(store: LayerStore) -> DataFrame:
+    """Write the silver tables that sit beside the two facts, from the stored
+    bronze layer: the train-basket fact and the two quarantine tables (rows
+    that cleaning drops, merges or degrades, each with its reason)."""
+    from aislewise.plans.basket_reports import order_line_quarantine
+    from aislewise.plans.sales import sales_quarantine
+
+    bronze = {name: store.read("bronze", name) for name, *_ in _BRONZE}
+    train = BasketTables(
+        lines=bronze["order_lines_train"], orders=bronze["orders"], products=bronze["products"],
+        aisles=bronze["aisles"], departments=bronze["departments"],
+    )
+    counts = _write_layer(store, "silver", [
+        ("order_lines_train_enriched", enrich_lines(train), S.ORDER_LINES_ENRICHED, ()),
+        ("sales_quarantine", sales_quarantine(bronze["sales_raw"]), S.SALES_QUARANTINE, ()),
+        ("order_line_quarantine",
+         order_line_quarantine(bronze["order_lines_prior"], bronze["orders"], bronze["products"]),
+         S.ORDER_LINE_QUARANTINE, ()),
+    ])
+    return store.spark.createDataFrame(counts, "layer string, table_name string, rows long")
+
+
 class ConsistencyError(RuntimeError):
     """Raised when a gold table disagrees with silver or breaks its laws."""
 

@@ -49,6 +49,10 @@ ORDER_LINES_ENRICHED = _struct(
     ("order_hour_of_day", _I), ("reordered", _I),
 )
 
+# Quarantine tables beside silver: the delivered columns plus a reason.
+SALES_QUARANTINE = _struct(*[(f.name, f.dataType) for f in SALES_RAW.fields], ("reason", _S))
+ORDER_LINE_QUARANTINE = _struct(*[(f.name, f.dataType) for f in ORDER_LINES.fields], ("reason", _S))
+
 # Gold tables.
 KPI_CATEGORY_SALES = _struct(
     ("category", _S), ("total_revenue", _D), ("units_sold", _L), ("avg_price", _D),

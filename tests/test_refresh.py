@@ -66,3 +66,16 @@ def test_publish_skips_complete_versions(spark, sf001):
     assert {k: r.rows for k, r in first.items()} == {k: r.rows for k, r in again.items()}
     assert all(r.written for r in newer.values())
     assert spark.read.parquet(f"{target}/kpi_category_sales/version=1").count() == first["kpi_category_sales"].rows
+
+
+def test_silver_extras_match_queries(spark, sf001):
+    from aislewise.plans import basket_reports as br
+    from aislewise.plans import baskets, sales
+
+    st = store(spark, "extras-test")
+    refresh.full_refresh(spark, sf001, st)
+    counts = {r.table_name: r.rows for r in refresh.refresh_silver_extras(st).collect()}
+    assert counts["sales_quarantine"] == sales.sales_quarantine_query(spark, sf001).count()
+    assert counts["order_line_quarantine"] == br.order_line_quarantine_query(spark, sf001).count()
+    assert counts["order_lines_train_enriched"] == baskets.enrich_train_lines_query(spark, sf001).count()
+    assert st.read("silver", "sales_quarantine").filter("reason = 'duplicate'").count() > 0
