@@ -48,16 +48,20 @@ def write_once(df: DataFrame, final: str, partition_by: tuple[str, ...] = ()) ->
     return True
 
 
-def read_parts(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All complete part folders under ``root`` (staging folders excluded)."""
-    if not exists(spark, root):
+def read_parts(spark: SparkSession, root: str, schema, names: set[str] | None = None) -> DataFrame:
+    """Complete part folders under ``root`` (staging folders excluded), all
+    of them or only those whose folder name is in ``names``."""
+    parts = _complete_parts(spark, root) if exists(spark, root) else []
+    if names is not None:
+        parts = [p for p in parts if p.rstrip("/").rsplit("/", 1)[-1] in names]
+    if not parts:
         return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .parquet(*_complete_parts(spark, root))
-    ) if _complete_parts(spark, root) else spark.createDataFrame([], schema)
+        .parquet(*parts)
+    )
 
 
 def _complete_parts(spark: SparkSession, root: str) -> list[str]:
