@@ -9,10 +9,11 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 def _as_text(c, dtype):
     """The value in its type's standard text form (ISO dates and times)."""
-    if isinstance(dtype, TimestampType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    if isinstance(dtype, TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        zone = "xxx" if isinstance(dtype, TimestampType) else ""
+        whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss" + zone)
+        fraction = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" + zone)
+        return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(fraction)
     if isinstance(dtype, DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
