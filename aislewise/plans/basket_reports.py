@@ -276,7 +276,7 @@ def hierarchy_rollup(fact: DataFrame) -> DataFrame:
     )
     total = nodes.filter(F.col("level") == "total").select(F.col("line_count").alias("_total_lines"))
     joined = nodes.join(
-        F.broadcast(departments), nodes["department"].eqNullSafe(departments["_pdept"]) & (nodes["level"] == "aisle"), "left"
+        small_side(departments), nodes["department"].eqNullSafe(departments["_pdept"]) & (nodes["level"] == "aisle"), "left"
     )
     joined = attach_row(joined, total)
     parent = F.when(F.col("level") == "aisle", F.col("_dept_lines")).when(F.col("level") == "department", F.col("_total_lines"))

@@ -118,6 +118,7 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
         marks = timeline.groupBy("load_date").agg(F.max("max_order_date").alias("m")).withColumn(
             "watermark", F.date_sub(F.max("m").over(earlier), lateness_days)
         )
+        # One row per nightly load date so far: bounded by the calendar.
         kept = counted.join(F.broadcast(marks.select("load_date", "watermark")), "load_date", "left").filter(
             F.col("order_date").isNotNull()
             & (F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark")))
