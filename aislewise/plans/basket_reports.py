@@ -123,6 +123,16 @@ def hourly_reorder_heatmap(fact: DataFrame) -> DataFrame:
     )
 
 
+def reorder_by_order_number(fact: DataFrame) -> DataFrame:
+    """Orders, lines and reorder rate by the order's position in the
+    shopper's history (1st, 2nd, ... order): how repeat habits form."""
+    return fact.groupBy("order_number").agg(
+        F.countDistinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("line_count"),
+        round_half_up(F.avg("reordered"), 3).alias("reorder_rate"),
+    )
+
+
 def top_products_per_department(fact: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most ordered products of each department.
 
@@ -454,6 +464,10 @@ def hourly_reorder_heatmap_query(spark: SparkSession, base_dir: str) -> DataFram
     return hourly_reorder_heatmap(fact_from(spark, base_dir))
 
 
+def reorder_by_order_number_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reorder_by_order_number(fact_from(spark, base_dir))
+
+
 def top_products_per_department_query(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     return top_products_per_department(fact_from(spark, base_dir), k)
 
@@ -614,6 +628,13 @@ SELECT order_dow, order_hour_of_day, count(*) AS line_count, {_half_up("avg(reor
 FROM fact GROUP BY ALL
 """
 
+REORDER_BY_ORDER_NUMBER_SQL = f"""
+WITH {_FACT}
+SELECT order_number, count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+       {_half_up("avg(reordered)", 3)} AS reorder_rate
+FROM fact GROUP BY order_number
+"""
+
 TOP_PRODUCTS_PER_DEPARTMENT_SQL = f"""
 WITH {_FACT}, c AS (
   SELECT department, product_id, count(*) AS line_count FROM fact
