@@ -181,6 +181,31 @@ def category_leaders(sales_clean: DataFrame) -> DataFrame:
     return measures.withColumn("_best", best).filter(F.col("value") == F.col("_best")).drop("_best")
 
 
+def sales_anomaly_days(sales_clean: DataFrame, history_days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days on which a category's revenue departs from its recent run: more
+    than ``threshold`` standard deviations from the mean of its previous
+    ``history_days`` days with sales. The window runs over one row per day
+    and category, so its size is bounded by the calendar."""
+    daily = (
+        sales_clean.filter(F.col("order_date").isNotNull() & F.col("revenue").isNotNull())
+        .groupBy("order_date", "category")
+        .agg(exact_money_sum("revenue").alias("revenue"))
+    )
+    before = Window.partitionBy("category").orderBy("order_date").rowsBetween(-history_days, -1)
+    scored = daily.select(
+        "order_date", "category", "revenue",
+        F.avg("revenue").over(before).alias("_mean"),
+        F.stddev_samp("revenue").over(before).alias("_sd"),
+        F.count("revenue").over(before).alias("_n"),
+    )
+    z = (F.col("revenue") - F.col("_mean")) / F.col("_sd")
+    return scored.filter((F.col("_n") == history_days) & (F.col("_sd") > 0) & (F.abs(z) > threshold)).select(
+        "order_date", "category", "revenue",
+        round_half_up(F.col("_mean"), 2).alias("expected_revenue"),
+        round_half_up(z, 2).alias("z_score"),
+    )
+
+
 def late_sales_monitor(raw: DataFrame) -> DataFrame:
     """Per nightly load: rows, unreadable dates, rows more than a day late and
     the worst delay in days, over all delivered rows, repeats included."""
@@ -287,6 +312,10 @@ def category_leaders_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_leaders(sales_clean_from(spark, base_dir))
 
 
+def sales_anomaly_days_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_anomaly_days(sales_clean_from(spark, base_dir))
+
+
 def late_sales_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_sales_monitor(read_source(spark, base_dir, "sales_records"))
 
@@ -394,6 +423,20 @@ SELECT measure, category, value FROM m
 WHERE value = (SELECT max(value) FROM m m2 WHERE m2.measure = m.measure)
 """
 
+SALES_ANOMALY_DAYS_SQL = f"""
+WITH clean AS ({SALES_CLEAN_SQL}),
+daily AS (SELECT order_date, category, {_MONEY_SUM} AS revenue FROM clean
+          WHERE order_date IS NOT NULL AND revenue IS NOT NULL GROUP BY ALL),
+scored AS (
+  SELECT order_date, category, revenue,
+         avg(revenue) OVER w AS m, stddev_samp(revenue) OVER w AS sd, count(revenue) OVER w AS n
+  FROM daily
+  WINDOW w AS (PARTITION BY category ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT order_date, category, revenue, {_half_up("m", 2)} AS expected_revenue,
+       {_half_up("(revenue - m) / sd", 2)} AS z_score
+FROM scored WHERE n = 28 AND sd > 0 AND abs((revenue - m) / sd) > 3.0
+"""
+
 _VALID_DATE = (
     "coalesce(regexp_full_match(date_text, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
     "AND substr(date_text, 7, 4) <> '0000' "
