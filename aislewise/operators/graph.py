@@ -49,18 +49,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
                       max_rounds: int = 500) -> DataFrame:
     """(node, score) for an undirected graph of (src, dst, weight) edges.
 
     Each node passes its score to its neighbours in proportion to edge
     weight; the teleport is uniform and scores sum to 1. Iterates until the
-    largest change of any score is below ``tolerance`` times that score.
+    largest change of any score in one round is below ``tolerance`` times
+    that score, which bounds its distance from the fixed point by about
+    ``tolerance * damping / (1 - damping)``. Convergence is tested on the
+    checkpoint rounds only, so most rounds add no job of their own.
     """
     sym = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
-    out_weight = sym.groupBy("src").agg(F.sum("weight").alias("_out"))
+    out_weight = cut_lineage(sym.groupBy("src").agg(F.sum("weight").alias("_out")))
     transitions = cut_lineage(
         sym.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
@@ -80,13 +83,16 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         new = nodes.join(received.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
         )
-        # Rounds are cached; every few rounds the state is written to the
-        # shared checkpoint folder so the lineage never grows long.
-        new = cut_lineage(new) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
+        # Rounds chain lazily; every few rounds the state is written to the
+        # shared checkpoint folder, so the lineage never grows long, and the
+        # change from the round before is measured.
+        if round_no % CHECKPOINT_EVERY:
+            ranks = new
+            continue
+        new = cut_lineage(new)
         delta = new.join(ranks.withColumnRenamed("score", "old"), "node").agg(
             F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("d")
         ).first()["d"]
-        ranks.unpersist()
         ranks = new
         if delta is not None and delta < tolerance:
             break
