@@ -181,6 +181,20 @@ def category_leaders(sales_clean: DataFrame) -> DataFrame:
     return measures.withColumn("_best", best).filter(F.col("value") == F.col("_best")).drop("_best")
 
 
+def category_weekday_profile(sales_clean: DataFrame) -> DataFrame:
+    """Each category's revenue and sales by weekday of the sale (1 = Sunday
+    .. 7 = Saturday), with the weekday's share of the category's revenue; the
+    share window runs over at most seven rows per category."""
+    per_day = (
+        sales_clean.filter(F.col("order_date").isNotNull())
+        .groupBy("category", F.dayofweek("order_date").alias("weekday"))
+        .agg(exact_money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("sale_count"))
+    )
+    category_total = F.sum("revenue").over(Window.partitionBy("category"))
+    share = F.when(category_total != 0, round_half_up(F.col("revenue") / category_total, 4))
+    return per_day.select("category", "weekday", "revenue", "sale_count", share.alias("revenue_share"))
+
+
 def sales_anomaly_days(sales_clean: DataFrame, history_days: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days on which a category's revenue departs from its recent run: more
     than ``threshold`` standard deviations from the mean of its previous
@@ -312,6 +326,10 @@ def category_leaders_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_leaders(sales_clean_from(spark, base_dir))
 
 
+def category_weekday_profile_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_weekday_profile(sales_clean_from(spark, base_dir))
+
+
 def sales_anomaly_days_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_anomaly_days(sales_clean_from(spark, base_dir))
 
@@ -423,6 +441,17 @@ SELECT measure, category, value FROM m
 WHERE value = (SELECT max(value) FROM m m2 WHERE m2.measure = m.measure)
 """
 
+CATEGORY_WEEKDAY_PROFILE_SQL = f"""
+WITH clean AS ({SALES_CLEAN_SQL}),
+d AS (SELECT category, CAST(dayofweek(order_date) + 1 AS INTEGER) AS weekday, {_MONEY_SUM} AS revenue,
+             count(*) AS sale_count
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT category, weekday, revenue, sale_count,
+       CASE WHEN sum(revenue) OVER (PARTITION BY category) <> 0
+            THEN {_half_up("revenue / sum(revenue) OVER (PARTITION BY category)", 4)} END AS revenue_share
+FROM d
+"""
+
 SALES_ANOMALY_DAYS_SQL = f"""
 WITH clean AS ({SALES_CLEAN_SQL}),
 daily AS (SELECT order_date, category, {_MONEY_SUM} AS revenue FROM clean
