@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 
 def _as_text(c, dtype):
@@ -16,6 +16,13 @@ def _as_text(c, dtype):
         return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(fraction)
     if isinstance(dtype, DateType):
         return F.date_format(c, "yyyy-MM-dd")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        # Plain digits (12345678.9, not 1.23456789E7) where a decimal holds
+        # the value exactly; NaN, infinities and extreme magnitudes keep
+        # Spark's own text.
+        digits = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+        extreme = F.isnan(c) | (F.abs(c) >= F.lit(1e20)) | ((F.abs(c) < F.lit(1e-15)) & (c != F.lit(0.0)))
+        return F.when(extreme | digits.isNull(), c.cast("string")).otherwise(digits)
     return c.cast("string")
 
 

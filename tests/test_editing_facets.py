@@ -64,3 +64,10 @@ def test_profile_counts_nan_as_value(spark):
     prof = {r.column_name: r for r in column_profile(df).collect()}
     assert prof["v"].nulls == 1 and prof["v"].distinct_values == 2 and prof["v"].rows == 4
     assert (prof["s"].min_value, prof["s"].max_value, prof["s"].position) == ("a", "b", 2)
+
+
+def test_profile_writes_plain_numbers(spark):
+    df = spark.createDataFrame([(0.0,), (12345678.9,), (0.00012,)], "v double")
+    row = column_profile(df).first()
+    assert (row.min_value, row.max_value) == ("0.0", "12345678.9")
+    assert column_profile(df.filter("v > 0 AND v < 1")).first().min_value == "0.00012"
