@@ -1,9 +1,7 @@
 """Graph computations by iterated DataFrame joins: connected components and
 weighted PageRank. Each round is a join and an aggregation; the state is
-checkpointed to the shared checkpoint folder every round so that plans
-stay short and a lost executor recomputes only from the last checkpoint.
-Rounds are few (about log of the diameter for components, tens for
-PageRank), and each round's state has one row per node."""
+checkpointed to the shared checkpoint folder so that plans stay short and a
+lost executor recomputes only from the last checkpoint."""
 
 from __future__ import annotations
 
@@ -15,38 +13,46 @@ from aislewise.session import cut_lineage
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _attach_to_smallest(edges: DataFrame) -> DataFrame:
+    """For each node, its neighbours and itself point at the smallest of them;
+    ``edges`` lists each node's neighbours as (node, other)."""
+    smallest = edges.groupBy("node").agg(F.min("other").alias("low"))
+    return edges.join(smallest, "node").withColumn("low", F.least("node", "low"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, component_size) for every node of an undirected
     graph given as (src, dst) edges; component is the smallest node id
     reachable from the node.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which roughly halves the remaining distance.
+    Alternates two steps until the edges stop changing: a node's larger
+    neighbours move to its smallest neighbour, then its smaller neighbours and
+    the node itself do. Every component shrinks to a star around its smallest
+    node, in a number of rounds that grows with the logarithm of the graph,
+    also on long chains.
     """
-    sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    sym = cut_lineage(sym.distinct())
-    nodes = sym.select(F.col("src").alias("node")).distinct()
-    labels = cut_lineage(nodes.withColumn("label", F.col("node")))
-    for round_no in range(1, max_rounds + 1):
-        via_neighbour = sym.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("nlabel")
-        )
-        step = labels.join(via_neighbour.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("jlabel")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("jlabel", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    state = edges.filter("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+    loops = edges.filter("src = dst").select(F.col("src").alias("node")).distinct()
+    state, seen = cut_lineage(state.distinct()), None
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if mark == seen or not mark[0]:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+        seen = mark
+        both = state.unionByName(state.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _attach_to_smallest(both).filter("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
+        small = _attach_to_smallest(large.distinct())
+        state = cut_lineage(
+            small.select(F.explode(F.array("node", "other")).alias("node"), F.col("low").alias("other"))
+            .filter("node != other")
+            .distinct()
+        )
+    stars = state.select("node", F.col("other").alias("component"))
+    roots = stars.select(F.col("component").alias("node"), "component").distinct()
+    labels = stars.unionByName(roots)
+    labels = labels.unionByName(loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
