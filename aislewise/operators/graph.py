@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, in a number of rounds that grows with the logarithm of the graph,
     also on long chains.
     """
+    edges = cut_lineage(edges.select("src", "dst").distinct())
     state = edges.filter("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
     loops = edges.filter("src = dst").select(F.col("src").alias("node")).distinct()
     state, seen = cut_lineage(state.distinct()), None
