@@ -66,14 +66,15 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, fold: bool = True, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice in order, and for each text the index of
-    its first word (with the total at the end). ``fold``: A-Z count as a-z."""
-    hashes, starts = placed_hashes(data, offsets, kinds, fold)
+    its first word (with the total at the end). ``fold``: A-Z count as a-z.
+    ``stem``: only so many leading bytes of a word count, if not 0."""
+    hashes, starts = placed_hashes(data, offsets, kinds, fold, stem)
     return hashes, np.searchsorted(starts, offsets, "left")
 
 
-def placed_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def placed_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, fold: bool = True, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice in order, and where they start."""
     n = len(data)
     if not n:
@@ -84,6 +85,8 @@ def placed_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WOR
     cut[offsets] = True
     starts = np.flatnonzero(cut & (kind[1:] > 0))
     ends = np.flatnonzero(cut & (kind[:-1] > 0))
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _power_table(_BASE, n), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, n)[starts]), starts

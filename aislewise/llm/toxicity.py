@@ -4,8 +4,9 @@ Word pairs of labelled documents are counted by class. A class's model backs off
 from pairs to single words, by the number of different words they follow, and
 from there to counts that both classes share, so that rare expressions weigh
 alike in both and only what is typical of one class tells them apart. A
-document's score is the difference of its two log-likelihoods per word, turned
-into a probability on labelled documents that the models have not seen.
+document's score is the difference of its two log-likelihoods, normalised by its
+length and turned into a probability on labelled documents that the models have
+not seen.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from aislewise.operators.lookup import small_side
 from aislewise.session import cut_lineage
 
 DISCOUNT = 0.75
+#: Words are told apart by so many leading bytes: endings and compounds of an
+#: offensive word are rarer than its stem, and punctuation after it says nothing.
+STEM_BYTES = 5
 #: Standard deviations by which counts must differ for an expression to be listed.
-DEVIATIONS = 3.0
+DEVIATIONS = 4.0
 #: Labelled documents to learn from; more are thinned evenly by a hash of their id.
-MAX_LABELLED = 500_000
+MAX_LABELLED = 50_000
 #: Words and word pairs in the models (24 bytes each). If more recur, only more
 #: frequent ones are kept, and the others are left to the shared counts.
 MAX_ENTRIES = 2_000_000
@@ -55,9 +59,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = np.asarray(batch.column(0)).astype(np.int64)
         for first, data, offsets in text_slices(batch.column(1)):
-            words, firsts = word_hashes(data, offsets)
+            words, firsts = word_hashes(data, offsets, stem=STEM_BYTES)
             before, pairs = pair_hashes(words, firsts)
             toxic = np.repeat(labels[first : first + len(offsets) - 1], np.diff(firsts))
+            text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(firsts))
+            # A pair that a text repeats counts once, as one text's topic says little about its class.
+            _, once = np.unique(mix(pairs + text), return_index=True)
+            before, words, pairs, toxic = before[once], words[once], pairs[once], toxic[once]
             _, place, n = np.unique(pairs * np.uint64(2) + toxic.astype(np.uint64), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(toxic[place], pa.int32()), pa.array(before[place].view(np.int64)), pa.array(words[place].view(np.int64)), pa.array(n, pa.int64())],
@@ -156,7 +164,7 @@ def _score(models: ClassModels):
         for batch in batches:
             difference, count = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for first, data, offsets in text_slices(batch.column(1)):
-                words, firsts = word_hashes(data, offsets)
+                words, firsts = word_hashes(data, offsets, stem=STEM_BYTES)
                 if len(words):
                     rows = slice(first, first + len(offsets) - 1)
                     difference[rows], count[rows] = models.differences(words, firsts), np.diff(firsts)
@@ -198,10 +206,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = cut_lineage(texts.mapInArrow(_score(models), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, difference double, n_words long"))
     # Of the labelled documents, numbers only and at most MAX_LABELLED.
     unseen = scored.join(known, "doc_id").filter(fold(F.col("doc_id")) == 1).select("difference", "n_words", "toxic").toPandas()
-    features = lambda d, n: (np.ones(len(d)), d / np.maximum(n, 1), d / np.sqrt(np.maximum(n, 1)))
-    weights = _fit_logistic(np.stack(features(unseen["difference"].to_numpy(), unseen["n_words"].to_numpy()), 1), unseen["toxic"].to_numpy(float)) if len(unseen) else np.zeros(3)
-    n = F.greatest("n_words", F.lit(1))
-    level = F.lit(float(weights[0])) + F.col("difference") / n * float(weights[1]) + F.col("difference") / F.sqrt(n) * float(weights[2])
+    # The chance part of a sum over n words grows with the root of n.
+    normalised = unseen["difference"].to_numpy() / np.sqrt(np.maximum(unseen["n_words"].to_numpy(), 1))
+    weights = _fit_logistic(np.stack([np.ones(len(unseen)), normalised], 1), unseen["toxic"].to_numpy(float))
+    level = F.lit(float(weights[0])) + F.col("difference") / F.sqrt(F.greatest("n_words", F.lit(1))) * float(weights[1])
     score = 1 / (1 + F.exp(-F.greatest(F.least(level, F.lit(700.0)), F.lit(-700.0))))
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"), "difference", "n_words").select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "difference", "n_words"
