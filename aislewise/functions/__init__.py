@@ -16,6 +16,7 @@ from aislewise.functions.columns import (
     strict_int,
     strict_long,
     trim_spaces,
+    utc_date,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "strict_int",
     "strict_long",
     "trim_spaces",
+    "utc_date",
 ]

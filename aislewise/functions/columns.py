@@ -30,6 +30,11 @@ def round_half_up(c: Column | str, scale: int) -> Column:
     return F.round(_col(c), scale)
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86400)).cast("int"))
+
+
 def day_first_date(c: Column | str) -> Column:
     """Parse ``dd-MM-yyyy`` text to a date; anything else, or an impossible
     calendar date such as 31-02-2024, gives NULL instead of failing."""

@@ -102,5 +102,5 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         ).first()["d"]
         ranks = new
         if delta is not None and delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"scores still change by over {tolerance} of themselves after {max_rounds} rounds")

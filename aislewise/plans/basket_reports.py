@@ -25,6 +25,7 @@ from aislewise.plans.baskets import (
     unique_orders,
 )
 from aislewise.plans.sales import SALES_CLEAN_SQL, exact_mean, exact_money_sum, sales_clean_from
+from aislewise.session import cut_lineage
 from aislewise.sources.tables import read_source
 
 
@@ -231,7 +232,8 @@ def stratified_line_sample(fact: DataFrame, fraction: float = 0.01, seed: int =
 def user_product_history(fact: DataFrame) -> DataFrame:
     """Per user and product: orders with it, first and last order number,
     the user's orders and the share of them holding the product."""
-    with_product = fact.filter(F.col("product_id").isNotNull())
+    with_product = fact.filter(F.col("product_id").isNotNull()).select("user_id", "product_id", "order_id", "order_number")
+    with_product = cut_lineage(with_product.distinct())
     pairs = with_product.groupBy("user_id", "product_id").agg(
         F.countDistinct("order_id").alias("orders_with_product"),
         F.min("order_number").alias("first_order_number"),
@@ -273,25 +275,24 @@ def department_orders(fact: DataFrame) -> DataFrame:
 
 def hierarchy_rollup(fact: DataFrame) -> DataFrame:
     """Lines per aisle, department and overall, each with its share of the
-    parent; one rollup aggregation, then parents joined by name."""
-    agg = (
-        fact.filter(F.col("product_id").isNotNull())
-        .rollup("department", "aisle")
-        .agg(F.grouping_id("department", "aisle").alias("_gid"), F.count(F.lit(1)).alias("line_count"))
-    )
-    level = F.when(F.col("_gid") == 0, "aisle").when(F.col("_gid") == 1, "department").otherwise("total")
-    nodes = agg.withColumn("level", level).drop("_gid")
-    departments = nodes.filter(F.col("level") == "department").select(
-        F.col("department").alias("_pdept"), F.col("line_count").alias("_dept_lines")
-    )
-    total = nodes.filter(F.col("level") == "total").select(F.col("line_count").alias("_total_lines"))
-    joined = nodes.join(
-        small_side(departments), nodes["department"].eqNullSafe(departments["_pdept"]) & (nodes["level"] == "aisle"), "left"
+    parent. The fact is counted once per aisle; departments and the total, which
+    is there for an empty fact too, are sums of those counts."""
+    aisles = cut_lineage(
+        fact.filter(F.col("product_id").isNotNull()).groupBy("department", "aisle").agg(F.count(F.lit(1)).alias("line_count"))
+    )
+    no_name = F.lit(None).cast("string")
+    departments = aisles.groupBy("department").agg(F.sum("line_count").alias("line_count"))
+    total = departments.agg(F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count"))
+    share = lambda parent: round_half_up(F.col("line_count") / parent, 4).alias("parent_share")
+    in_department = F.sum("line_count").over(Window.partitionBy("department"))
+    columns = ["department", "aisle", "line_count"]
+    return (
+        aisles.select(F.lit("aisle").alias("level"), *columns, share(in_department))
+        .unionByName(attach_row(departments, total.withColumnRenamed("line_count", "_total")).withColumn("aisle", no_name)
+                     .select(F.lit("department").alias("level"), *columns, share(F.col("_total"))))
+        .unionByName(total.select(F.lit("total").alias("level"), no_name.alias("department"), no_name.alias("aisle"), "line_count",
+                                  F.lit(1.0).alias("parent_share")))
     )
-    joined = attach_row(joined, total)
-    parent = F.when(F.col("level") == "aisle", F.col("_dept_lines")).when(F.col("level") == "department", F.col("_total_lines"))
-    share = F.when(F.col("level") == "total", F.lit(1.0)).otherwise(round_half_up(F.col("line_count") / parent, 4))
-    return joined.select("level", "department", "aisle", "line_count", share.alias("parent_share"))
 
 
 def catalog_hierarchy(products: DataFrame, aisles: DataFrame, departments: DataFrame, lines: DataFrame) -> DataFrame:
@@ -351,7 +352,9 @@ def volume_vs_reorder(kpi: DataFrame, width: int = 5) -> DataFrame:
         round_half_up(F.avg("reorder_rate"), 4).alias("mean_rate"),
     )
     rated = kpi.filter(F.col("reorder_rate").isNotNull())
-    corr = F.corr(F.col("times_ordered").cast("double"), F.col("reorder_rate"))
+    volume, rate = F.col("times_ordered").cast("double"), F.col("reorder_rate")
+    # NULL where either column does not vary, as the correlation is undefined.
+    corr = F.try_divide(F.covar_pop(volume, rate), F.stddev_pop(volume) * F.stddev_pop(rate))
     return with_totals(bands, rated, corr.alias("correlation"))
 
 
@@ -493,11 +496,11 @@ def stratified_line_sample_query(spark: SparkSession, base_dir: str, fraction: f
 
 
 def user_product_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return user_product_history(fact_from(spark, base_dir))
+    return user_product_history(fact_from(spark, base_dir, repeats=True))
 
 
 def executive_totals_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return executive_totals(sales_clean_from(spark, base_dir), fact_from(spark, base_dir))
+    return executive_totals(sales_clean_from(spark, base_dir), fact_from(spark, base_dir, repeats=True))
 
 
 def department_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:

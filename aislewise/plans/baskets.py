@@ -35,7 +35,9 @@ def product_dimension(products: DataFrame, aisles: DataFrame, departments: DataF
     )
 
 
-def enrich_lines(tables: BasketTables, extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
+def enrich_lines(
+    tables: BasketTables, extra_order_columns: tuple[str, ...] = (), repeats: bool = False
+) -> DataFrame:
     """The flat order-line fact from any line table (prior or train).
 
     One line per (order, product) is kept, paired with every order row of its
@@ -44,8 +46,12 @@ def enrich_lines(tables: BasketTables, extra_order_columns: tuple[str, ...] = ()
     shuffled join on ``order_id``; the product dimension is broadcast when its
     checked size allows, else joined by shuffle with adaptive skew splitting
     for popular products.
+
+    With ``repeats``, repeated lines stay, which saves shuffling all lines for
+    reports that read only distinct orders and products.
     """
-    lines = keep_first_line(tables.lines.select("order_id", "product_id", "add_to_cart_order", "reordered"))
+    lines = tables.lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
+    lines = lines if repeats else keep_first_line(lines)
     orders = tables.orders.select(
         "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", *extra_order_columns
     )
@@ -86,9 +92,10 @@ def kpi_product_reorder(fact: DataFrame, minimum: int = 10) -> DataFrame:
 
 
 def fact_from(
-    spark: SparkSession, base_dir: str, lines: str = "order_lines_prior", extra_order_columns: tuple[str, ...] = ()
+    spark: SparkSession, base_dir: str, lines: str = "order_lines_prior", extra_order_columns: tuple[str, ...] = (),
+    repeats: bool = False,
 ) -> DataFrame:
-    return enrich_lines(read_baskets(spark, base_dir, lines), extra_order_columns)
+    return enrich_lines(read_baskets(spark, base_dir, lines), extra_order_columns, repeats)
 
 
 def enrich_order_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:

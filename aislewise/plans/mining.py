@@ -34,7 +34,7 @@ def baskets_of(fact: DataFrame) -> DataFrame:
 def product_pair_counts(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Orders holding each product pair (product_a < product_b), kept when
     at least ``min_orders``."""
-    return pair_counts(baskets_of(fact), min_orders).select(
+    return pair_counts(cut_lineage(baskets_of(fact)), min_orders).select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"),
         F.col("pair_baskets").alias("order_count"),
     )
@@ -86,12 +86,10 @@ def aisle_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     it: for each pair of aisles (by name) in at least ``min_orders`` baskets,
     the baskets holding both, and lift = both * N / (baskets with a *
     baskets with b). The item-level pair counting, with aisles as items."""
-    aisles = (
-        fact.filter(F.col("product_id").isNotNull() & F.col("aisle").isNotNull())
-        .select(F.col("order_id").alias("basket"), F.col("aisle").alias("item"))
-        .distinct()
-    )
-    total = baskets_of(fact).select("basket").distinct().count()
+    bought = fact.filter(F.col("product_id").isNotNull())
+    bought = cut_lineage(bought.select(F.col("order_id").alias("basket"), F.col("aisle").alias("item")).distinct())
+    total = bought.select("basket").distinct().count()
+    aisles = bought.filter(F.col("item").isNotNull())
     pairs = pair_counts(aisles, min_orders)
     support = item_support(aisles)
     a = support.select(F.col("item").alias("item_a"), F.col("baskets").alias("_a"))
@@ -104,29 +102,29 @@ def aisle_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
 
 
 def aisle_affinity_query(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
-    return aisle_affinity(fact_from(spark, base_dir), min_orders)
+    return aisle_affinity(fact_from(spark, base_dir, repeats=True), min_orders)
 
 
 def product_pair_counts_query(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
-    return product_pair_counts(fact_from(spark, base_dir), min_orders)
+    return product_pair_counts(fact_from(spark, base_dir, repeats=True), min_orders)
 
 
 def association_rules_query(spark: SparkSession, base_dir: str, min_orders: int = 20,
                             min_confidence: float = 0.1) -> DataFrame:
-    return product_association_rules(fact_from(spark, base_dir), min_orders, min_confidence)
+    return product_association_rules(fact_from(spark, base_dir, repeats=True), min_orders, min_confidence)
 
 
 def frequent_itemsets_query(spark: SparkSession, base_dir: str, min_orders: int | None = None) -> DataFrame:
-    return product_itemsets(fact_from(spark, base_dir), min_orders)
+    return product_itemsets(fact_from(spark, base_dir, repeats=True), min_orders)
 
 
 def copurchase_components_query(spark: SparkSession, base_dir: str, min_orders: int = 20,
                                 max_share: float = 0.05) -> DataFrame:
-    return copurchase_components(fact_from(spark, base_dir), min_orders, max_share)
+    return copurchase_components(fact_from(spark, base_dir, repeats=True), min_orders, max_share)
 
 
 def copurchase_rank_query(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
-    return copurchase_rank(fact_from(spark, base_dir), min_orders)
+    return copurchase_rank(fact_from(spark, base_dir, repeats=True), min_orders)
 
 
 # ---------------------------------------------------------------------------

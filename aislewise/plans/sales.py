@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions import (
+    utc_date,
     day_first_date,
     exact_mean,
     exact_money_sum,
@@ -223,7 +224,7 @@ def sales_anomaly_days(sales_clean: DataFrame, history_days: int = 28, threshold
 def late_sales_monitor(raw: DataFrame) -> DataFrame:
     """Per nightly load: rows, unreadable dates, rows more than a day late and
     the worst delay in days, over all delivered rows, repeats included."""
-    load_date = F.to_date(F.col("ingested_at"))
+    load_date = utc_date("ingested_at")
     sale_date = day_first_date("date_text")
     delay = F.datediff(load_date, sale_date)
     return raw.groupBy(load_date.alias("load_date")).agg(

@@ -78,6 +78,12 @@ class LayerStore:
 
     def _point(self, layer: str, name: str, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
         table = self.table(layer, name)
+        shape = [(f.name, f.dataType) for f in schema.fields]
+        if not partition_by and [(f.name, f.dataType) for f in self.spark.table(table).schema.fields] == shape:
+            # One catalog change: readers find the old rows or the new ones.
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(table)
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(self._ddl(layer, name, schema, partition_by, location))
         if partition_by:

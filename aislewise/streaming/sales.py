@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.functions import MONEY, day_first_date
+from aislewise.functions import MONEY, day_first_date, utc_date
 from aislewise.plans.sales import SALE_KEY, SALES_CLEAN_SQL, finish_sales, merge_sales, usable_sales
 from aislewise.session import scratch_dir
 from aislewise.sources import schemas as S
@@ -107,7 +107,7 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = merge.new_sales(batch.drop("load_date")).persist()
-        counted = finish_sales(new.drop("order_date")).withColumn("load_date", F.to_date("ingested_at"))
+        counted = finish_sales(new.drop("order_date")).withColumn("load_date", utc_date("ingested_at"))
         counted = counted.persist()
         loads = read_parts(spark, f"{state_root}/load_max", LOAD_MAX)
         per_load = counted.groupBy("load_date").agg(F.max("order_date").alias("max_order_date"))
