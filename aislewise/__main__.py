@@ -3,10 +3,12 @@
 Commands
 --------
 refresh  SOURCE ROOT [--prefix P]          rebuild all layer tables (and quarantines) from delivered tables
+load     FILES ROOT [--prefix P]           the same from dropped delimited files
 publish  SOURCE ROOT TARGET VERSION        refresh, then export gold snapshot VERSION to TARGET
 audit    SOURCE                            validate the dropped files before ingestion
 
-SOURCE is a folder of delivered Parquet tables; ROOT is where the layer
+SOURCE is a folder of delivered Parquet tables; FILES one with the subfolders
+sales, aisles, departments, products, orders, lines_prior and lines_train; ROOT is where the layer
 tables are written. Spark settings (master, ``spark.checkpoint.dir`` ...) come
 from ``spark-submit`` or the environment, as usual.
 """
@@ -28,6 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("source")
     p.add_argument("root")
     p.add_argument("--prefix", default="aislewise")
+    p = sub.add_parser("load", help="rebuild bronze, silver and gold from dropped files")
+    p.add_argument("files")
+    p.add_argument("root")
+    p.add_argument("--prefix", default="aislewise")
     p = sub.add_parser("publish", help="refresh, then export a gold snapshot version")
     p.add_argument("source")
     p.add_argument("root")
@@ -43,14 +49,13 @@ def main(argv: list[str] | None = None) -> None:
         refresh.landing_file_audit(read_source(spark, args.source, "landing_lines")).show(truncate=False)
         return
     store = LayerStore(spark, args.root, prefix=args.prefix)
-    counts = refresh.full_refresh(spark, args.source, store)
+    if args.command == "load":
+        counts, checks = refresh.refresh_from_files(store, args.files)
+    else:
+        counts, checks = refresh.refresh_from_tables(store, args.source)
     counts.show(truncate=False)
+    checks.show(truncate=False)
     refresh.refresh_silver_extras(store).show(truncate=False)
-    refresh.gate_refresh(refresh.kpi_consistency_checks(
-        store.read("silver", "sales_clean"), store.read("silver", "order_lines_enriched"),
-        store.read("gold", "kpi_category_sales"), store.read("gold", "kpi_aisle_orders"),
-        store.read("gold", "kpi_product_reorder"),
-    )).show(truncate=False)
     if args.command == "publish":
         refresh.publish_gold_snapshots(store, args.target, args.version).show(truncate=False)
 

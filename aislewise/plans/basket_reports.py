@@ -26,6 +26,8 @@ from aislewise.plans.baskets import (
 )
 from aislewise.plans.sales import SALES_CLEAN_SQL, exact_mean, exact_money_sum, sales_clean_from
 from aislewise.session import cut_lineage
+from aislewise.sources import schemas as S
+from aislewise.sources.layers import stored
 from aislewise.sources.tables import read_source
 
 
@@ -545,11 +547,13 @@ def conflicting_line_flags_query(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def order_line_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_line_quarantine(
+    """The quarantine table beside the order-line fact, stored and read back."""
+    rows = order_line_quarantine(
         read_source(spark, base_dir, "order_lines_prior"),
         read_source(spark, base_dir, "basket_orders"),
         read_source(spark, base_dir, "products"),
     )
+    return stored(rows, "silver", "order_line_quarantine", S.ORDER_LINE_QUARANTINE)
 
 
 def product_catalog_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:

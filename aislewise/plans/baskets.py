@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from aislewise.functions import round_half_up
 from aislewise.operators.dedup import keep_first_line
 from aislewise.operators.lookup import small_side
+from aislewise.sources import schemas as S
+from aislewise.sources.layers import stored
 from aislewise.sources.tables import BasketTables, read_baskets, read_source
 
 FACT_COLUMNS = [
@@ -66,31 +68,38 @@ def enrich_lines(
 def kpi_aisle_orders(fact: DataFrame) -> DataFrame:
     """Gold KPI per (department, aisle) name pair: lines with a product, and
     exact distinct orders and products."""
-    return (
-        fact.groupBy("department", "aisle")
-        .agg(
+    return by_line_count(
+        fact.groupBy("department", "aisle").agg(
             F.count("product_id").alias("line_count"),
             F.countDistinct("order_id").alias("order_count"),
             F.countDistinct("product_id").alias("product_count"),
         )
-        .orderBy(F.col("line_count").desc(), F.col("department").asc_nulls_last(), F.col("aisle").asc_nulls_last())
     )
 
 
+def by_line_count(kpi: DataFrame) -> DataFrame:
+    """Aisles with the most lines first."""
+    return kpi.orderBy(F.col("line_count").desc(), F.col("department").asc_nulls_last(), F.col("aisle").asc_nulls_last())
+
+
 def kpi_product_reorder(fact: DataFrame, minimum: int = 10) -> DataFrame:
     """Gold KPI per (product_id, product_name): all lines and the mean of the
     non-NULL reorder flags, for products with at least ``minimum`` lines."""
-    return (
+    return by_reorder_rate(
         fact.groupBy("product_id", "product_name")
         .agg(
             F.count(F.lit(1)).alias("times_ordered"),
             round_half_up(F.avg("reordered"), 3).alias("reorder_rate"),
         )
         .filter(F.col("times_ordered") >= minimum)
-        .orderBy(F.col("reorder_rate").desc_nulls_last(), F.col("product_id").asc_nulls_last())
     )
 
 
+def by_reorder_rate(kpi: DataFrame) -> DataFrame:
+    """Products with the highest reorder rate first."""
+    return kpi.orderBy(F.col("reorder_rate").desc_nulls_last(), F.col("product_id").asc_nulls_last())
+
+
 def fact_from(
     spark: SparkSession, base_dir: str, lines: str = "order_lines_prior", extra_order_columns: tuple[str, ...] = (),
     repeats: bool = False,
@@ -99,19 +108,26 @@ def fact_from(
 
 
 def enrich_order_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_from(spark, base_dir)
+    """The silver order-line fact, stored and read back."""
+    return stored(fact_from(spark, base_dir), "silver", "order_lines_enriched", S.ORDER_LINES_ENRICHED)
 
 
 def enrich_train_lines_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fact_from(spark, base_dir, "order_lines_train")
+    """The same fact of the train lines, stored and read back."""
+    train = fact_from(spark, base_dir, "order_lines_train")
+    return stored(train, "silver", "order_lines_train_enriched", S.ORDER_LINES_ENRICHED)
 
 
 def kpi_aisle_orders_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi_aisle_orders(fact_from(spark, base_dir))
+    """The gold aisle table, stored and read back."""
+    kpi = kpi_aisle_orders(fact_from(spark, base_dir))
+    return by_line_count(stored(kpi, "gold", "kpi_aisle_orders", S.KPI_AISLE_ORDERS))
 
 
 def kpi_product_reorder_query(spark: SparkSession, base_dir: str, minimum: int = 10) -> DataFrame:
-    return kpi_product_reorder(fact_from(spark, base_dir), minimum)
+    """The gold reorder table, stored and read back."""
+    kpi = kpi_product_reorder(fact_from(spark, base_dir), minimum)
+    return by_reorder_rate(stored(kpi, "gold", "kpi_product_reorder", S.KPI_PRODUCT_REORDER))
 
 
 def unique_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from aislewise.plans.baskets import enrich_lines, kpi_aisle_orders, kpi_product_
 from aislewise.plans.sales import clean_sales, kpi_category_sales
 from aislewise.session import cut_lineage, scratch_dir
 from aislewise.sources import schemas as S
+from aislewise.sources.delimited import read_delimited, stamp_load_time
+from aislewise.sources.files import exists, make_marker, move_into_place, set_aside
 from aislewise.sources.landing import audit_files, parse_files
-from aislewise.sources.layers import LayerStore
+from aislewise.sources.layers import LayerStore, StagedRows
 from aislewise.sources.tables import BasketTables, read_source
 
 
@@ -64,30 +66,76 @@ _BRONZE = (
     ("order_lines_prior", "order_lines_prior", S.ORDER_LINES, ()),
     ("order_lines_train", "order_lines_train", S.ORDER_LINES, ()),
 )
-
-
-def _write_layer(store: LayerStore, layer: str, jobs: list[tuple]) -> list[tuple[str, str, int]]:
-    """Write the independent tables of one layer as concurrent Spark jobs
-    (Spark schedules their tasks side by side); counts in the given order."""
+# Where dropped files of each bronze table lie, and their kind.
+_DROPPED = {
+    "sales_raw": ("sales", "sales"),
+    "aisles": ("aisles", "aisles"),
+    "departments": ("departments", "departments"),
+    "products": ("products", "products"),
+    "orders": ("orders", "orders"),
+    "order_lines_prior": ("lines_prior", "lines"),
+    "order_lines_train": ("lines_train", "lines"),
+}
+
+
+def _stage_layer(store: LayerStore, layer: str, jobs: list[tuple]) -> list[StagedRows]:
+    """Stage the independent tables of one layer as concurrent Spark jobs
+    (Spark schedules their tasks side by side), in the given order."""
     def one(job):
         name, df, schema, parts = job
-        return (layer, name, store.write(df, layer, name, schema, parts))
+        return store.stage(df, layer, name, schema, parts)
 
     with ThreadPoolExecutor(max_workers=min(4, len(jobs))) as pool:
         return list(pool.map(one, jobs))
 
 
+def _write_layer(store: LayerStore, layer: str, jobs: list[tuple]) -> list[tuple[str, str, int]]:
+    """Write the independent tables of one layer; (layer, table, rows) of each."""
+    return _switch_all(store, _stage_layer(store, layer, jobs))
+
+
+def _switch_all(store: LayerStore, tables: list[StagedRows]) -> list[tuple[str, str, int]]:
+    for table in tables:
+        store.switch(table)
+    return [(table.layer, table.name, table.rows) for table in tables]
+
+
 def full_refresh(spark: SparkSession, source_dir: str, store: LayerStore, minimum: int = 10) -> DataFrame:
-    """Rebuild all twelve layer tables in dependency order.
+    """Rebuild all twelve layer tables from delivered Parquet tables; returns
+    (layer, table_name, rows) for each table."""
+    return refresh_from_tables(store, source_dir, minimum)[0]
+
+
+def refresh_from_tables(store: LayerStore, source_dir: str, minimum: int = 10) -> tuple[DataFrame, DataFrame]:
+    """As ``full_refresh``, with the checks that the gold tables passed."""
+    bronze = {name: read_source(store.spark, source_dir, source) for name, source, *_ in _BRONZE}
+    return refresh_layers(store, bronze, minimum)
+
+
+def refresh_from_files(store: LayerStore, folder: str, minimum: int = 10,
+                       load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rebuild all twelve layer tables from the delimited files dropped in
+    ``folder``, in its subfolders sales, aisles, departments, products, orders,
+    lines_prior and lines_train. Returns what ``refresh_layers`` does."""
+    at = load_time or dt.datetime.now(dt.timezone.utc)
+    bronze = {
+        name: stamp_load_time(read_delimited(store.spark, f"{folder.rstrip('/')}/{place}", kind), at)
+        for name, (place, kind) in _DROPPED.items()
+    }
+    return refresh_layers(store, bronze, minimum)
+
+
+def refresh_layers(store: LayerStore, bronze: dict[str, DataFrame], minimum: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Rebuild all twelve layer tables from the rows of the bronze ones.
 
     Tables of one layer do not depend on each other and are written
     concurrently; every table is read back from its written copy before the
     next layer uses it, so each layer starts from stored data with a short
-    lineage. Returns (layer, table_name, rows) for each table.
+    lineage. The gold tables are checked before readers see them: if a check
+    fails, ConsistencyError is raised and the old gold tables stay. Returns
+    (layer, table_name, rows) for each table, and the checks.
     """
-    counts = _write_layer(store, "bronze", [
-        (name, read_source(spark, source_dir, source), schema, parts) for name, source, schema, parts in _BRONZE
-    ])
+    counts = _write_layer(store, "bronze", [(name, bronze[name], schema, parts) for name, _, schema, parts in _BRONZE])
     baskets = BasketTables(
         lines=store.read("bronze", "order_lines_prior"),
         orders=store.read("bronze", "orders"),
@@ -101,12 +149,14 @@ def full_refresh(spark: SparkSession, source_dir: str, store: LayerStore, minimu
     ])
     silver_sales = store.read("silver", "sales_clean")
     fact = store.read("silver", "order_lines_enriched")
-    counts += _write_layer(store, "gold", [
+    gold = _stage_layer(store, "gold", [
         ("kpi_category_sales", kpi_category_sales(silver_sales), S.KPI_CATEGORY_SALES, ()),
         ("kpi_aisle_orders", kpi_aisle_orders(fact), S.KPI_AISLE_ORDERS, ()),
         ("kpi_product_reorder", kpi_product_reorder(fact, minimum), S.KPI_PRODUCT_REORDER, ()),
     ])
-    return spark.createDataFrame(counts, "layer string, table_name string, rows long")
+    checks = gate_refresh(kpi_consistency_checks(silver_sales, fact, *map(store.read_staged, gold), minimum))
+    counts += _switch_all(store, gold)
+    return store.spark.createDataFrame(counts, "layer string, table_name string, rows long"), checks
 
 
 def refresh_silver_extras(store: LayerStore) -> DataFrame:
@@ -198,29 +248,29 @@ def gate_refresh(checks: DataFrame) -> DataFrame:
 def publish_gold_snapshots(store: LayerStore, target: str, version: int) -> DataFrame:
     """Export the three gold tables as snapshot ``<table>/version=<n>``.
 
-    A snapshot is written to a fresh staging folder and renamed into place
-    only after Spark committed all of its files, so readers never see a
-    partial version; a version already in place is skipped, and other
-    versions are never touched. Returns (table_name, version, rows, written).
+    A snapshot is complete once it holds ``_SUCCESS``, which is written last,
+    after its files were moved from a staging folder. A complete version is
+    skipped. One without the marker was left by a stopped run: it is set aside
+    under a name that readers skip and written anew. Other versions are never
+    touched. One publisher at a time may write to a target. Returns
+    (table_name, version, rows, written).
     """
     if version < 1:
         raise ValueError("version must be a positive integer")
     spark = store.spark
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     out = []
     for name in ("kpi_category_sales", "kpi_aisle_orders", "kpi_product_reorder"):
-        final = f"{target.rstrip('/')}/{name}/version={version}"
-        final_path = jvm.org.apache.hadoop.fs.Path(final)
-        fs = final_path.getFileSystem(conf)
-        written = False
-        if not fs.exists(final_path):
-            staging = f"{target.rstrip('/')}/{name}/_staging-{version}-{uuid.uuid4().hex[:12]}"
-            store.read("gold", name).write.mode("errorifexists").parquet(staging)
-            fs.mkdirs(final_path.getParent())
-            written = bool(fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path))
-            if not written and not fs.exists(final_path):
-                raise RuntimeError(f"could not publish {final}")
+        folder, run = f"{target.rstrip('/')}/{name}", uuid.uuid4().hex[:12]
+        final, staging = f"{folder}/version={version}", f"{folder}/_staging-{version}-{run}"
+        written = not exists(spark, f"{final}/_SUCCESS")
+        if written:
+            rows = store.read("gold", name).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            rows.mode("errorifexists").parquet(staging)
+            if exists(spark, final):
+                set_aside(spark, final, f"{folder}/_incomplete-{version}-{run}")
+            if not move_into_place(spark, staging, final):
+                raise RuntimeError(f"another run is publishing {final}")
+            make_marker(spark, f"{final}/_SUCCESS")
         rows = spark.read.parquet(final).count()
         out.append((name, version, rows, written))
     return spark.createDataFrame(out, "table_name string, version int, rows long, written boolean")

@@ -21,6 +21,8 @@ from aislewise.functions import (
     trim_spaces,
 )
 from aislewise.operators.relational import drop_blank_rows, require_not_null
+from aislewise.sources import schemas as S
+from aislewise.sources.layers import stored
 from aislewise.sources.tables import read_source
 
 # Columns that identify a distinct sale once category and segment are trimmed.
@@ -85,17 +87,20 @@ def kpi_category_sales(sales_clean: DataFrame) -> DataFrame:
 
     Rows with NULL revenue still count toward units and the mean price.
     """
-    return (
-        sales_clean.groupBy("category")
-        .agg(
+    return by_revenue(
+        sales_clean.groupBy("category").agg(
             exact_money_sum("revenue").alias("total_revenue"),
             F.sum("units").cast("long").alias("units_sold"),
             round_half_up(exact_mean("price"), 2).alias("avg_price"),
         )
-        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
     )
 
 
+def by_revenue(kpi: DataFrame) -> DataFrame:
+    """Categories with the highest revenue first."""
+    return kpi.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
 def monthly_category_sales(sales_clean: DataFrame) -> DataFrame:
     """Revenue, units and sale count per calendar month and category."""
     return (
@@ -296,11 +301,14 @@ def sales_clean_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_clean_from(spark, base_dir)
+    """The silver sales table, stored and read back."""
+    return stored(sales_clean_from(spark, base_dir), "silver", "sales_clean", S.SALES_CLEAN)
 
 
 def kpi_category_sales_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi_category_sales(sales_clean_from(spark, base_dir))
+    """The gold category table, stored and read back."""
+    kpi = kpi_category_sales(sales_clean_from(spark, base_dir))
+    return by_revenue(stored(kpi, "gold", "kpi_category_sales", S.KPI_CATEGORY_SALES))
 
 
 def monthly_category_sales_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,7 +348,8 @@ def late_sales_monitor_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_quarantine(read_source(spark, base_dir, "sales_records"))
+    """The quarantine table beside silver sales, stored and read back."""
+    return stored(sales_quarantine(read_source(spark, base_dir, "sales_records")), "silver", "sales_quarantine", S.SALES_QUARANTINE)
 
 
 def snapshot_changes_query(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aislewise.sources.landing import FILE_SPECS, typed_fields
+from aislewise.sources.landing import CATALOG_SPECS, FILE_SPECS, typed_fields
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], kind: str, keep_path: bool = False) -> DataFrame:
-    """Rows of every file of ``kind`` (sales, products, orders or lines)
-    under ``path``, typed by the kind's positional schema."""
-    spec = FILE_SPECS[kind]
+    """Rows of every file of ``kind`` (sales, products, orders, lines,
+    aisles or departments) under ``path``, typed by the kind's positional schema."""
+    spec = (FILE_SPECS | CATALOG_SPECS)[kind]
     names = [name for name, _ in spec.fields] + (["_trailing"] if spec.trailing_separator else [])
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     raw = (

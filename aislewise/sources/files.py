@@ -24,6 +24,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    p, fs = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def set_aside(spark: SparkSession, path: str, other: str) -> None:
+    """Rename a folder to a name that is not taken."""
+    src, fs = _fs(spark, path)
+    if not fs.rename(src, _fs(spark, other)[0]):
+        raise RuntimeError(f"could not move {path} to {other}")
+
+
+def move_into_place(spark: SparkSession, staging: str, final: str) -> bool:
+    """Rename ``staging``, a folder that this run wrote, to ``final``.
+
+    False if another writer's folder was there first. Some file systems then
+    move ours inside it, where its rows would count twice; that copy is removed.
+    """
+    dst, fs = _fs(spark, final)
+    src, _ = _fs(spark, staging)
+    fs.mkdirs(dst.getParent())
+    moved = bool(fs.rename(src, dst))
+    nested, _ = _fs(spark, f"{final}/{src.getName()}")
+    if fs.exists(nested):
+        fs.delete(nested, True)
+        return False
+    if not moved and not fs.exists(dst):
+        raise RuntimeError(f"could not move {staging} to {final}")
+    return moved
+
+
 def write_once(df: DataFrame, final: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as Parquet to ``final`` unless it is already there.
 
@@ -40,12 +72,7 @@ def write_once(df: DataFrame, final: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    dst, fs = _fs(spark, final)
-    src, _ = _fs(spark, staging)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst) and not fs.exists(dst):
-        raise RuntimeError(f"could not move {staging} to {final}")
-    return True
+    return move_into_place(spark, staging, final)
 
 
 def read_parts(spark: SparkSession, root: str, schema, names: set[str] | None = None) -> DataFrame:

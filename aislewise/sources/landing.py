@@ -61,6 +61,14 @@ FILE_SPECS = {
     ),
 }
 
+# Catalogue files, which are loaded whole and aren't part of the nightly drop.
+CATALOG_SPECS = {
+    "aisles": FileSpec("aisles", ";", "aisle_id;aisle", (("aisle_id", "long"), ("aisle", "string"))),
+    "departments": FileSpec(
+        "departments", ";", "department_id;department", (("department_id", "long"), ("department", "string"))
+    ),
+}
+
 _TYPED = {"long": strict_long, "int": strict_int, "double": strict_double}
 _QUOTED_FIELD = r'"([^"]|"")*"'
 

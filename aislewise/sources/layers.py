@@ -4,12 +4,14 @@ Each write of a table goes to a fresh run folder under
 ``<root>/<layer>/<table>/``; the catalog table ``<prefix>_<layer>.<table>``
 is then pointed at it. Readers of the table therefore see either the old
 rows or all of the new ones, never a half-written table, and a stopped
-refresh leaves the previous tables readable. Old run folders are left in
+refresh leaves the previous tables readable. ``stage`` and ``switch`` do the
+two steps apart, for rows that must be checked in between. Old run folders are left in
 place for readers that still hold them; retention is an operations policy.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,9 +20,23 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewise.session import scratch_dir
 from aislewise.sources.files import make_folder
 
 LAYERS = ("bronze", "silver", "gold")
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class StagedRows:
+    """Rows written for a layer table that readers of the table don't see yet."""
+
+    layer: str
+    name: str
+    schema: StructType
+    partition_by: tuple[str, ...]
+    location: str
+    rows: int
 
 
 @dataclass
@@ -44,7 +60,7 @@ class LayerStore:
         """Create the layer's database and the typed table if absent (DDL
         only; rows arrive with the first write)."""
         db = self.database(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{layer}'")
         if self.spark.catalog.tableExists(f"{db}.{name}"):
             return
         location = f"{self.root}/{layer}/{name}/declared"
@@ -59,7 +75,14 @@ class LayerStore:
 
     def write(self, df: DataFrame, layer: str, name: str, schema: StructType,
               partition_by: Sequence[str] = ()) -> int:
-        """Replace the table's rows with ``df`` and return the written row count.
+        """Replace the table's rows with ``df`` and return the written row count."""
+        staged = self.stage(df, layer, name, schema, partition_by)
+        self.switch(staged)
+        return staged.rows
+
+    def stage(self, df: DataFrame, layer: str, name: str, schema: StructType,
+              partition_by: Sequence[str] = ()) -> StagedRows:
+        """Write ``df`` to a fresh run folder of the table.
 
         Columns are selected by name in the declared order, so a write never
         binds by position. The count is observed during the write itself.
@@ -73,10 +96,18 @@ class LayerStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        self._point(layer, name, location, schema, partition_by)
-        return int(observed.get["rows"])
-
-    def _point(self, layer: str, name: str, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        count = int(observed.get["rows"])
+        log.info("%s: %d rows written", self.table(layer, name), count)
+        return StagedRows(layer, name, schema, tuple(partition_by), location, count)
+
+    def read_staged(self, staged: StagedRows) -> DataFrame:
+        return self.spark.read.schema(staged.schema).parquet(staged.location)
+
+    def switch(self, staged: StagedRows) -> None:
+        """Point the table at its staged rows."""
+        layer, name, schema, partition_by, location = (
+            staged.layer, staged.name, staged.schema, staged.partition_by, staged.location
+        )
         table = self.table(layer, name)
         shape = [(f.name, f.dataType) for f in schema.fields]
         if not partition_by and [(f.name, f.dataType) for f in self.spark.table(table).schema.fields] == shape:
@@ -91,3 +122,12 @@ class LayerStore:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
+
+
+def stored(df: DataFrame, layer: str, name: str, schema: StructType) -> DataFrame:
+    """Store ``df`` as a layer table of its own under the session's shared
+    folder and return the stored rows, in no particular order."""
+    spark = df.sparkSession
+    store = LayerStore(spark, scratch_dir(spark, name), prefix=f"{name}_{uuid.uuid4().hex[:8]}")
+    store.write(df, layer, name, schema)
+    return store.read(layer, name)

@@ -22,10 +22,10 @@ def plan_of(df) -> str:
 
 def test_core_jobs_run_without_python(spark, sf001):
     for df in (
-        sales.kpi_category_sales_query(spark, sf001),
-        baskets.kpi_aisle_orders_query(spark, sf001),
-        baskets.kpi_product_reorder_query(spark, sf001),
-        br.order_line_quarantine_query(spark, sf001),
+        sales.kpi_category_sales(sales.sales_clean_from(spark, sf001)),
+        baskets.kpi_aisle_orders(baskets.fact_from(spark, sf001)),
+        baskets.kpi_product_reorder(baskets.fact_from(spark, sf001)),
+        br.order_line_quarantine(*(read_source(spark, sf001, x) for x in ("order_lines_prior", "basket_orders", "products"))),
         br.stratified_line_sample_query(spark, sf001),
     ):
         plan = plan_of(df)
@@ -42,7 +42,7 @@ def test_eval_set_filter_prunes_partitions(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = plan_of(sales.kpi_category_sales_query(spark, sf001))
+    plan = plan_of(sales.kpi_category_sales(sales.sales_clean_from(spark, sf001)))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<date_text:string,category:string,price:double,discount_pct:double," in scan
     plan = plan_of(br.order_time_heatmap_query(spark, sf001))
