@@ -36,10 +36,12 @@ CLOSED = T.StructType([
 
 
 class SalesMerge:
-    """The merged sales state: one row per distinct sale with its earliest
-    load time, kept as append-only part folders (one per micro-batch).
+    """The merged sales state, kept as append-only part folders (one per
+    micro-batch) with a row for each distinct sale.
 
-    A sale is added only when no equal sale is already stored. The state is
+    A sale is added only when no equal sale is already stored, or on request
+    when all stored ones were loaded later; ``silver`` keeps the earliest load
+    time, in whatever order loads arrive. The state is
     read only for the sale dates present in the batch, and each part is
     sorted by sale date so Parquet statistics skip the rest.
     """
@@ -51,8 +53,10 @@ class SalesMerge:
     def state(self) -> DataFrame:
         return read_parts(self.spark, f"{self.root}/merged", MERGED)
 
-    def new_sales(self, batch: DataFrame) -> DataFrame:
-        """Sales of the batch not stored yet, merged within the batch."""
+    def new_sales(self, batch: DataFrame, or_loaded_earlier: bool = False) -> DataFrame:
+        """Sales of the batch not stored yet, merged within the batch; cached,
+        for the caller to release. ``or_loaded_earlier`` adds those that are
+        stored with a later load time only."""
         merged = merge_sales(usable_sales(batch)).withColumn("order_date", day_first_date("date_text")).persist()
         stored = self.state()
         dates = [r[0] for r in merged.select("order_date").distinct().collect()]
@@ -60,15 +64,21 @@ class SalesMerge:
         near = F.col("order_date").isin(known) if known else F.lit(False)
         if None in dates:
             near = near | F.col("order_date").isNull()
-        existing = stored.filter(near).select(F.struct(*SALE_KEY).alias("_k"))
-        return merged.join(existing, F.struct(*SALE_KEY) == F.col("_k"), "left_anti")
+        existing = stored.filter(near).select(F.struct(*SALE_KEY).alias("_k"), F.col("ingested_at").alias("_at"))
+        known_sale = F.struct(*SALE_KEY) == F.col("_k")
+        if or_loaded_earlier:
+            known_sale = known_sale & (F.col("_at") <= F.col("ingested_at"))
+        new = merged.join(existing, known_sale, "left_anti").persist()
+        new.count()
+        merged.unpersist()
+        return new
 
     def append(self, new: DataFrame, batch_id: int) -> None:
         write_once(new.select(*MERGED.fieldNames()).sortWithinPartitions("order_date"),
                    f"{self.root}/merged/batch={batch_id:08d}")
 
     def silver(self) -> DataFrame:
-        return finish_sales(self.state().drop("order_date"))
+        return finish_sales(merge_sales(self.state().drop("order_date")))
 
 
 def _run(query_stream, checkpoint: str) -> None:
@@ -82,7 +92,7 @@ def incremental_sales_load(spark: SparkSession, loads_folder: str, state_root: s
     merge = SalesMerge(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = merge.new_sales(batch.drop("load_date")).persist()
+        new = merge.new_sales(batch.drop("load_date"), or_loaded_earlier=True)
         merge.append(new, batch_id)
         new.unpersist()
 
@@ -106,7 +116,7 @@ def stream_daily_category_sales(spark: SparkSession, loads_folder: str, state_ro
     merge = SalesMerge(spark, state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = merge.new_sales(batch.drop("load_date")).persist()
+        new = merge.new_sales(batch.drop("load_date"))
         counted = finish_sales(new.drop("order_date")).withColumn("load_date", utc_date("ingested_at"))
         counted = counted.persist()
         loads = read_parts(spark, f"{state_root}/load_max", LOAD_MAX)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aislewise.plans.baskets import fact_from, kpi_product_reorder
 from aislewise.plans.sales import SALES_CLEAN_SQL, sales_clean_from
 from aislewise.session import scratch_dir
+from aislewise.sources import schemas as S
 from aislewise.sources.tables import read_source
 from aislewise.streaming import baskets as basket_streams
 from aislewise.streaming import sales as sales_streams
@@ -43,6 +44,17 @@ def test_sales_merge_resumes(spark, sf001):
     assert same(again, final)
 
 
+def test_an_older_load_that_arrives_late_gives_the_load_time(spark):
+    root, day = scratch_dir(spark, "late-load"), lambda d: dt.datetime(2024, 3, d, 12)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for loaded, mode in ((day(5), "errorifexists"), (day(1), "append"), (day(7), "append")):
+        load = spark.createDataFrame([("01-02-2024", "Toys", 2.0, None, "New", 1.0, 3, loaded)], S.SALES_RAW)
+        load.withColumn("load_date", F.to_date("ingested_at")).write.mode(mode).partitionBy("load_date").parquet(f"{root}/loads")
+        silver = sales_streams.incremental_sales_load(spark, f"{root}/loads", f"{root}/state")
+    assert [r.ingested_at for r in silver.collect()] == [day(1)]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
 def test_daily_category_stream_resumes(spark, sf001):
     root = scratch_dir(spark, "resume-daily")
     more = stage_in_two_parts(read_source(spark, sf001, "sales_records"), f"{root}/loads")
