@@ -15,8 +15,12 @@ CHECKPOINT_EVERY = 5
 
 def _attach_to_smallest(edges: DataFrame) -> DataFrame:
     """For each node, its neighbours and itself point at the smallest of them;
-    ``edges`` lists each node's neighbours as (node, other)."""
-    smallest = edges.groupBy("node").agg(F.min("other").alias("low"))
+    ``edges`` lists each node's neighbours as (node, other).
+
+    The smallest neighbours are keyed by an aggregate of the node, so that Spark
+    shuffles them for the join. Only then can adaptive execution split the edges
+    of a node with very many neighbours over several tasks."""
+    smallest = edges.groupBy("node").agg(F.max("node").alias("same"), F.min("other").alias("low")).select(F.col("same").alias("node"), "low")
     return edges.join(smallest, "node").withColumn("low", F.least("node", "low"))
 
 
