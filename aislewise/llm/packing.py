@@ -44,14 +44,15 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same split for texts of Latin letters, digits and ASCII signs only.
 PLAIN_SPLIT = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+")
 PLAIN_TEXT = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
-CACHED_WORDS = 800_000
+CACHED_WORDS = 100_000
 
 PIECES = "doc_id long, start long, length long, size int, ids_crc32 long, doc_tokens long, ids binary, task int, place long"
 
 
 class Tokenizer:
     """Token ids as little-endian 32-bit numbers, from a byte-level BPE vocabulary
-    in rank form. Words recur, so their ids are kept."""
+    in rank form. Words recur, so the ids of the first CACHED_WORDS are kept,
+    among which are all frequent ones."""
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
@@ -61,19 +62,17 @@ class Tokenizer:
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
+    def _new_word(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self.known) < CACHED_WORDS:
+            self.known[word] = ids
+        return ids
+
     def __call__(self, text: str) -> bytes:
         if not PLAIN_TEXT.fullmatch(text):
             return self._encode(text)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words, known = PLAIN_SPLIT.findall(text), self.known
-        try:
-            return b"".join([known[x] for x in words])
-        except KeyError:
-            for word in words:
-                if word not in known:
-                    known[word] = self._encode(word)
-            return b"".join([known[x] for x in words])
+        known = self.known.get
+        return b"".join([known(x) or self._new_word(x) for x in PLAIN_SPLIT.findall(text)])
 
 
 @lru_cache(1)
