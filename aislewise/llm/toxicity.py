@@ -1,10 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models, one for each class.
 
-Word pairs of labelled documents are counted by class. A class's model backs off
-from pairs to single words, by the number of different words they follow, and
-from there to counts that both classes share, so that rare expressions weigh
-alike in both and only what is typical of one class tells them apart. A
-document's score is the difference of its two log-likelihoods, normalised by its
+Word pairs of all labelled documents are counted by class; single words are
+counted by the number of different words they follow. Each expression that recurs
+has a log-likelihood ratio of its discounted counts, which back off to what both
+classes share. Rare expressions differ by chance too, so a ratio is weighed by
+the probability that the expression is typical of one class at all: a word seen a
+few times in toxic texts only counts a little, and more with each further text. A
+document's score is the sum over its words and word pairs, normalised by its
 length and turned into a probability on labelled documents that the models have
 not seen.
 """
@@ -12,7 +14,7 @@ not seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +23,25 @@ from pyspark.sql import functions as F
 
 from aislewise.llm.hashing import mix, text_slices, word_hashes
 from aislewise.operators.lookup import small_side
-from aislewise.session import cut_lineage
+from aislewise.session import cut_lineage, scratch_dir
 
 DISCOUNT = 0.75
 #: Words are told apart by so many leading bytes: endings and compounds of an
 #: offensive word are rarer than its stem, and punctuation after it says nothing.
 STEM_BYTES = 5
-#: Standard deviations by which counts must differ for an expression to be listed.
-DEVIATIONS = 4.0
-#: Labelled documents to learn from; more are thinned evenly by a hash of their id.
-MAX_LABELLED = 50_000
-#: Words and word pairs in the models (24 bytes each). If more recur, only more
-#: frequent ones are kept, and the others are left to the shared counts.
-MAX_ENTRIES = 2_000_000
+#: Share of words, and of word pairs, expected to be typical of one class.
+TYPICAL_WORDS, TYPICAL_PAIRS = 1e-3, 1e-4
+#: How closely other expressions keep to the classes' overall shares: as if so many
+#: counts of each were known beforehand. Topics make them differ by more than chance.
+ALIKE = 20.0
+#: Weights below this count as 0, which moves a word's share of a score by less than 0.002.
+LEAST_WEIGHT = 1e-4
+#: Labelled documents that fit the two weights of the logistic regression.
+MAX_CALIBRATION = 50_000
+#: Expressions that are looked up in memory (16 bytes each); longer lists are joined.
+MAX_IN_MEMORY = 4_000_000
 FOLDS = 5
-PAIRS = "toxic int, before long, word long, n long"
+PAIRS = "kind int, before long, word long, n long"
 
 
 def fold(doc_id: Column) -> Column:
@@ -55,122 +61,158 @@ def combine(before: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word pairs of each slice of labelled texts, counted by class."""
+    """Word pairs of each slice of labelled texts, counted by the texts' kind."""
     for batch in batches:
-        labels = np.asarray(batch.column(0)).astype(np.int64)
+        kinds = np.asarray(batch.column(0)).astype(np.int64)
         for first, data, offsets in text_slices(batch.column(1)):
             words, firsts = word_hashes(data, offsets, stem=STEM_BYTES)
             before, pairs = pair_hashes(words, firsts)
-            toxic = np.repeat(labels[first : first + len(offsets) - 1], np.diff(firsts))
+            kind = np.repeat(kinds[first : first + len(offsets) - 1], np.diff(firsts))
             text = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(firsts))
             # A pair that a text repeats counts once, as one text's topic says little about its class.
             _, once = np.unique(mix(pairs + text), return_index=True)
-            before, words, pairs, toxic = before[once], words[once], pairs[once], toxic[once]
-            _, place, n = np.unique(pairs * np.uint64(2) + toxic.astype(np.uint64), return_index=True, return_counts=True)
+            before, words, pairs, kind = before[once], words[once], pairs[once], kind[once]
+            _, place, n = np.unique(mix(pairs) + kind.astype(np.uint64), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(toxic[place], pa.int32()), pa.array(before[place].view(np.int64)), pa.array(words[place].view(np.int64)), pa.array(n, pa.int64())],
-                names=["toxic", "before", "word", "n"],
+                [pa.array(kind[place], pa.int32()), pa.array(before[place].view(np.int64)), pa.array(words[place].view(np.int64)), pa.array(n, pa.int64())],
+                names=["kind", "before", "word", "n"],
             )
 
 
-@dataclass
-class ClassModels:
-    """Both models as sorted hashes with one value for each class (0, 1), but for
-    the backoff, which they share."""
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, after moving ``x`` up to where it is exact to 1e-9."""
+    shifted = x + 6
+    series = (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + 1 / (12 * shifted) - 1 / (360 * shifted**3)
+    return series - sum(np.log(x + k) for k in range(6))
 
-    words: np.ndarray  # hashes of words
-    word_shares: np.ndarray  # probability by the words it follows, with the shared counts
-    backoff: np.ndarray  # share of the pairs after this word that is left to single words
-    pairs: np.ndarray  # hashes of word pairs
-    pair_shares: np.ndarray  # discounted probability of the second word
-    rare: np.ndarray  # probability of a word that is not listed
 
-    def differences(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """For each text, the toxic less the ordinary log-likelihood."""
-        before, pairs = pair_hashes(words, firsts)
-        shares = _looked_up(words, self.words, self.word_shares, self.rare)
-        backoff = _looked_up(before, self.words, self.backoff, np.ones(1, np.float32))
-        likelihood = np.log(_looked_up(pairs, self.pairs, self.pair_shares, np.zeros(2, np.float32)) + backoff * shares)
-        total = np.append(0, np.cumsum(likelihood[:, 1].astype(np.float64) - likelihood[:, 0]))
-        return total[firsts[1:]] - total[firsts[:-1]]
+def _log_evidence(n0: np.ndarray, n1: np.ndarray, a0: float, a1: float) -> np.ndarray:
+    """Log-probability of the counts if the classes' shares vary as Beta(a0, a1)."""
+    return _log_gamma(n0 + a0) + _log_gamma(n1 + a1) - _log_gamma(n0 + n1 + a0 + a1) - lgamma(a0) - lgamma(a1) + lgamma(a0 + a1)
 
 
-def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.tile(otherwise, (len(keys), 1))
-    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where((known[place] == keys)[:, None], values[place], otherwise)
+def weigh(n0: np.ndarray, n1: np.ndarray, shares: tuple[float, float], typical: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weight (0 to 1) and the log-likelihood ratio, toxic to ordinary, of
+    expressions with these counts. ``shares`` are the classes' of all counts."""
+    evidence = _log_evidence(n0, n1, 0.5, 0.5) - _log_evidence(n0, n1, ALIKE * shares[0], ALIKE * shares[1])
+    weight = 1 / (1 + np.exp(-np.clip(evidence + np.log(typical / (1 - typical)), -50, 50)))
+    common = np.minimum(n0, DISCOUNT) + np.minimum(n1, DISCOUNT) + 0.5
+    own = [np.maximum(n - DISCOUNT, 0) / share + common for n, share in zip((n0, n1), shares)]
+    return weight, np.log(own[1] / own[0])
 
 
-def _listed(table: DataFrame, count: str, most: int) -> DataFrame:
-    """Rows of ``table`` whose count is at least 2, or more if over ``most`` are."""
-    sizes = sorted(((x[0], x[1]) for x in table.filter(f"{count} >= 2").groupBy(F.least(F.col(count), F.lit(1000))).count().collect()), reverse=True)
-    total, least = 0, 1001
-    for value, rows in sizes:
-        total += rows
-        if total > most:
-            break
-        least = value
-    return table.filter(F.col(count) >= least)
+def _weighed(counts: DataFrame, typical: float) -> DataFrame:
+    """before, word, weight and ratio of the expressions in ``counts`` (before,
+    word, n0, n1) that recur. Without counts of both classes there are none."""
+    totals = [float(x or 0) for x in counts.agg(F.sum("n0"), F.sum("n1")).first()]
+    shares = tuple(x / max(sum(totals), 1) for x in totals)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight, ratio = weigh(*(np.asarray(batch.column(k)).astype(float) for k in (2, 3)), shares, typical)
+            found = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(weight), pa.array(ratio)], names=["before", "word", "weight", "ratio"])
+            yield found.filter(pa.array(weight >= LEAST_WEIGHT))
 
-def fit_models(labelled: DataFrame) -> ClassModels:
-    """Class models from ``labelled`` (toxic 0 or 1, text).
+    recurring = counts.select("before", "word", "n0", "n1").filter(F.lit(min(totals) > 0) & (F.col("n0") + F.col("n1") >= 2))
+    return recurring.mapInArrow(read, "before long, word long, weight double, ratio double")
 
-    The larger class's counts are scaled to the smaller one's total. Each count is
-    discounted, and what both classes lose is their common backoff: as a weight
-    after each word, and as the distribution of single words below it.
-    """
-    counts = cut_lineage(labelled.select("toxic", "text").mapInArrow(_count_pairs, PAIRS).groupBy("before", "word").agg(
-        *[F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
-    ))
-    follows = cut_lineage(counts.groupBy("word").agg(*[F.sum((F.col(f"n{c}") > 0).cast("long")).alias(f"n{c}") for c in (0, 1)]))
-    counts, follows = _balanced(counts), _balanced(follows)
-    lost = F.sum(F.least("n0", F.lit(DISCOUNT)) + F.least("n1", F.lit(DISCOUNT)))
-    precedes = counts.groupBy(F.col("before").alias("word")).agg(F.sum(F.col("n0") + F.col("n1")).alias("total"), lost.alias("lost"))
-    word_total, word_lost = follows.agg(F.coalesce(F.sum(F.col("n0") + F.col("n1")), F.lit(0.0)), F.coalesce(lost, F.lit(0.0))).first()
-    words = _listed(follows.filter("telling"), "both", MAX_ENTRIES // 2).join(precedes, "word", "left").toPandas()
-    pairs = _listed(counts.filter("telling"), "both", MAX_ENTRIES // 2).join(precedes.withColumnRenamed("word", "before"), "before").toPandas()
-
-    kept = lambda table, c: np.maximum(table[f"n{c}"].to_numpy(float) - DISCOUNT, 0)
-    removed = sum(np.minimum(words[f"n{c}"].to_numpy(float), DISCOUNT) for c in (0, 1))
-    shares = np.stack([2 * kept(words, c) + removed for c in (0, 1)], 1) / max(word_total, 1)
-    backoff = (words["lost"] / words["total"]).fillna(1).to_numpy(float)
-    pair_shares = np.stack([2 * kept(pairs, c) / pairs["total"].to_numpy(float) for c in (0, 1)], 1)
-    hashes = lambda column: column.to_numpy(np.int64).view(np.uint64)
-    keys, pair_keys = hashes(words["word"]), combine(hashes(pairs["before"]), hashes(pairs["word"]))
-    order, pair_order = np.argsort(keys), np.argsort(pair_keys)
-    return ClassModels(
-        keys[order], shares[order].astype(np.float32), backoff[order, None].astype(np.float32),
-        pair_keys[pair_order], pair_shares[pair_order].astype(np.float32), np.full(2, 1 / max(word_total, 1), np.float32),
+
+def _count_expressions(labelled: DataFrame) -> DataFrame:
+    """before, word and counts of all word pairs in ``labelled`` (toxic, sampled,
+    text): n0 and n1 by class, and s0 and s1 of those in sampled documents."""
+    kinds = labelled.select((F.col("toxic") + 2 * F.col("sampled").cast("int")).cast("int").alias("kind"), "text")
+    of = lambda *kinds: F.sum(F.when(F.col("kind").isin(*kinds), F.col("n")).otherwise(0))
+    counts = kinds.mapInArrow(_count_pairs, PAIRS).groupBy("before", "word").agg(
+        of(0, 2).alias("n0"), of(1, 3).alias("n1"), of(2).alias("s0"), of(3).alias("s1")
     )
+    # Most pairs occur once, and columns of small numbers take hardly any space as Parquet.
+    path = scratch_dir(labelled.sparkSession, "word-pairs")
+    counts.write.parquet(path)
+    return labelled.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def fit_expressions(counts: DataFrame) -> DataFrame:
+    """before, word and value of all expressions that tell the classes apart, from
+    ``counts`` of word pairs (before, word, n0, n1). A single word has no before.
+    A text's difference is the sum of the values of its words and word pairs."""
+    follows = counts.groupBy("word").agg(*[F.sum((F.col(f"n{c}") > 0).cast("long")).alias(f"n{c}") for c in (0, 1)])
+    words = cut_lineage(_weighed(follows.withColumn("before", F.lit(None).cast("long")), TYPICAL_WORDS).select("before", "word", (F.col("weight") * F.col("ratio")).alias("value")))
+    # The part of a pair that isn't its own backs off to its second word.
+    pairs = _weighed(counts, TYPICAL_PAIRS).join(small_side(words.select("word", "value")), "word", "left")
+    own = F.col("weight") * (F.col("ratio") - F.coalesce("value", F.lit(0.0)))
+    return cut_lineage(words.unionByName(pairs.select("before", "word", own.alias("value"))))
+
+
+def _keys(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a slice's expressions: of each word, and of each word pair."""
+    return words, pair_hashes(words, firsts)[1]
+
+
+def _keyed(expressions: DataFrame) -> DataFrame:
+    """key and value of ``expressions``, with keys as in ``_keys``."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word = (np.asarray(batch.column(k).fill_null(0)).astype(np.int64).view(np.uint64) for k in (0, 1))
+            single = np.asarray(batch.column(0).is_null().cast(pa.int8())) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(single, word, combine(before, word)).view(np.int64)), batch.column(2)], names=["key", "value"])
+
+    return expressions.select("before", "word", "value").mapInArrow(read, "key long, value double")
+
+
+def _looked_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, values[place], 0)
 
-def _balanced(counts: DataFrame) -> DataFrame:
-    """Counts n0 and n1 scaled to equal totals, ``both``, their unscaled sum, and
-    whether one is over three times the other and not by chance."""
-    totals = [x or 0 for x in counts.agg(F.sum("n0"), F.sum("n1")).first()]
-    scale = [min(totals) / max(x, 1) for x in totals]
-    variance = F.col("n0") * scale[0] ** 2 + F.col("n1") * scale[1] ** 2 + 1
-    scaled = {f"n{c}": F.col(f"n{c}") * scale[c] for c in (0, 1)}
-    counts = counts.withColumns({"both": F.col("n0") + F.col("n1"), "variance": variance}).withColumns(scaled)
-    difference = F.abs(F.col("n1") - F.col("n0"))
-    telling = (difference > DEVIATIONS * F.sqrt("variance")) & (difference > (F.col("n0") + F.col("n1")) / 2)
-    return counts.withColumn("telling", telling).drop("variance")
 
+def _summed(known: np.ndarray, values: np.ndarray):
+    """Adds up each text's values. The text is the last column; others are kept."""
 
-def _score(models: ClassModels):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             difference, count = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.columns[-1]):
                 words, firsts = word_hashes(data, offsets, stem=STEM_BYTES)
                 if len(words):
                     rows = slice(first, first + len(offsets) - 1)
-                    difference[rows], count[rows] = models.differences(words, firsts), np.diff(firsts)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(difference), pa.array(count)], names=["doc_id", "difference", "n_words"])
+                    total = np.append(0, np.cumsum(sum(_looked_up(x, known, values) for x in _keys(words, firsts))))
+                    difference[rows], count[rows] = total[firsts[1:]] - total[firsts[:-1]], np.diff(firsts)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(difference), pa.array(count)], names=[*batch.schema.names[:-1], "difference", "n_words"])
 
-    return score
+    return add
+
+
+def _text_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """text_key and key of all expressions of each text."""
+    for batch in batches:
+        texts = np.asarray(batch.column(0))
+        for first, data, offsets in text_slices(batch.column(1)):
+            words, firsts = word_hashes(data, offsets, stem=STEM_BYTES)
+            owner = np.repeat(texts[first : first + len(offsets) - 1], np.diff(firsts))
+            for keys in _keys(words, firsts):
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(keys.view(np.int64))], names=["text_key", "key"])
+
+
+def class_differences(texts: DataFrame, expressions: DataFrame, max_in_memory: int = MAX_IN_MEMORY) -> DataFrame:
+    """doc_id, difference (toxic less ordinary log-likelihood) and n_words for
+    every row of ``texts`` (doc_id, text)."""
+    keyed, id_type = _keyed(expressions), texts.schema["doc_id"].dataType.simpleString()
+    if expressions.count() <= max_in_memory:
+        table = keyed.toPandas()
+        keys = table["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        add = _summed(keys[order], table["value"].to_numpy(float)[order])
+        return texts.select("doc_id", "text").mapInArrow(add, f"doc_id {id_type}, difference double, n_words long")
+    # Equal texts have equal sums, so each distinct text is looked up once.
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    sums = (
+        texts.select("text_key", "text").dropDuplicates(["text_key"]).mapInArrow(_text_keys, "text_key long, key long")
+        .join(keyed, "key").groupBy("text_key").agg(F.sum("value").alias("total"))
+    )
+    counted = texts.mapInArrow(_summed(np.zeros(0, np.uint64), np.zeros(0)), f"doc_id {id_type}, text_key long, difference double, n_words long")
+    return counted.join(sums, "text_key", "left").select("doc_id", F.coalesce("total", "difference").alias("difference"), "n_words")
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -197,15 +239,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     known = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").filter(fold(F.col("doc_id")) != 0).dropDuplicates(["doc_id"])
-    count = known.count()
-    if count > MAX_LABELLED:
-        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(count)) < MAX_LABELLED)
-    known = small_side(cut_lineage(known))
-    labelled = texts.join(known, "doc_id")
-    models = fit_models(labelled.filter(fold(F.col("doc_id")) != 1))
-    scored = cut_lineage(texts.mapInArrow(_score(models), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, difference double, n_words long"))
-    # Of the labelled documents, numbers only and at most MAX_LABELLED.
-    unseen = scored.join(known, "doc_id").filter(fold(F.col("doc_id")) == 1).select("difference", "n_words", "toxic").toPandas()
+    # Fold 1 fits the logistic weights, or an even part of it if it is large.
+    thinned = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, known.filter(fold(F.col("doc_id")) == 1).count()))) < MAX_CALIBRATION
+    known = small_side(cut_lineage(known.withColumn("sampled", (fold(F.col("doc_id")) == 1) & thinned)))
+    counts = _count_expressions(texts.join(known, "doc_id"))
+    others = counts.select("before", "word", *[(F.col(f"n{c}") - F.col(f"s{c}")).alias(f"n{c}") for c in (0, 1)])
+    sample = texts.join(small_side(known.filter("sampled")), "doc_id").select(F.struct("doc_id", "toxic").alias("doc_id"), "text")
+    # Numbers only, of about MAX_CALIBRATION documents.
+    unseen = class_differences(sample, fit_expressions(others)).select("difference", "n_words", "doc_id.toxic").toPandas()
+    scored = cut_lineage(class_differences(texts, fit_expressions(counts)))
     # The chance part of a sum over n words grows with the root of n.
     normalised = unseen["difference"].to_numpy() / np.sqrt(np.maximum(unseen["n_words"].to_numpy(), 1))
     weights = _fit_logistic(np.stack([np.ones(len(unseen)), normalised], 1), unseen["toxic"].to_numpy(float))

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from aislewise.llm.decontamination import drop_contaminated, find_contained_items
 from aislewise.llm.quality import judge_quality, judge_quality_query
-from aislewise.llm.toxicity import drop_toxic, score_toxicity, score_toxicity_query
+from aislewise.llm.toxicity import _count_expressions, class_differences, drop_toxic, fit_expressions, score_toxicity, score_toxicity_query
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -20,6 +22,24 @@ def test_toxicity_of_unseen_documents(spark, data_root):
     assert unseen[unseen["toxic"] == 1]["predicted"].mean() > 0.7
 
 
+def test_few_toxic_examples_are_enough(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    labels = spark.read.parquet(f"{folder}/labels.parquet").toPandas()
+    unseen = score_toxicity_query(spark, folder).filter("held_out").toPandas().merge(labels, on="doc_id")
+    assert unseen[unseen["toxic"] == 1]["predicted"].mean() > 0.5
+    assert unseen[unseen["toxic"] == 0]["predicted"].mean() < 0.05
+
+
+def test_rare_expressions_count_in_memory_and_joined(spark):
+    # Texts made up for the test: "vile" occurs in three toxic texts only.
+    rows = [(k, f"word{k % 7} and some more text {k}", 0) for k in range(60)] + [(k, f"so{k} vile text {k}", 1) for k in range(60, 63)]
+    texts = spark.createDataFrame([*rows, (70, "a vile one", 0), (70, "a vile one", 0), (71, None, 0), (72, "unseen", 0)], "doc_id long, text string, toxic int")
+    expressions = fit_expressions(_count_expressions(texts.filter("doc_id < 70").withColumn("sampled", F.lit(False))))
+    in_memory, joined = ([(r.doc_id, round(r.difference, 9), r.n_words) for r in class_differences(texts, expressions, most).orderBy("doc_id").collect()] for most in (1000, 0))
+    assert in_memory == joined and len(joined) == 67
+    assert joined[63][1] == joined[64][1] > 0 and joined[65:] == [(71, 0, 0), (72, 0, 1)]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 3), (1, None, 3), (2, "", 3), (None, "some text", 3), (4, "word " * 50_000, 3)], "doc_id long, text string, toxic int")
     labels = spark.createDataFrame([(2, 1), (4, 0), (4, None), (None, 1)], "doc_id long, toxic int")
