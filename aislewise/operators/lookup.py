@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # A lookup side is broadcast only when it holds at most this many rows and
 # about this many bytes; above either, the join shuffles and adaptive
@@ -13,18 +13,29 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    """Approximate in-memory size of a row: text by its length, every other
-    field at eight bytes."""
-    size = F.lit(0)
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (StringType, BinaryType)):
-            size = size + F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) + F.lit(8)
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value.getField(f.name), f.dataType) for f in kind.fields), size)
+    if isinstance(kind, MapType):
+        return _value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        if isinstance(kind.elementType, (StringType, BinaryType, StructType, MapType, ArrayType)):
+            held = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _value_bytes(x, kind.elementType))
         else:
-            size = size + F.lit(8)
+            held = F.when(value.isNotNull(), F.size(value) * F.lit(8))
+        return size + F.coalesce(held, F.lit(0))
     return size
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of a row: text by its length, arrays, maps and
+    structs by all that they hold, every other field at eight bytes."""
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0).cast("long"))
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows of at most ``max_bytes``
     in all. One job over at most ``max_rows + 1`` rows, so the check stays
