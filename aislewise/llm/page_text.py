@@ -45,10 +45,17 @@ ROLES = set("navigation banner contentinfo complementary search form dialog aler
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|login|nav\w*|menu|breadcrumbs?"
     r"|sidebar|footer|header|masthead|comments?|disqus|replies|respond|related|recommend\w*|share|sharing|social|widget|toolbar|pagination|pager|skip)(?=$|[\s_-]|\d)", re.I)
+#: Names that say what a page has or lacks, not what the element is.
+ABOUT_PAGE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
-def _is_other(name: str, attributes: str, in_article: bool) -> bool:
+def _is_named_other(attributes: str) -> bool:
+    found = ATTRIBUTE.findall(attributes)
+    return any(key.lower() in ("class", "id") and NAMES.search(ABOUT_PAGE.sub("", "".join(values))) for key, *values in found)
+
+
+def _is_other(name: str, attributes: str, in_article: bool, holds_article: bool) -> bool:
     if name in OTHER:
         # An article's own header holds its headline.
         return not (name == "header" and in_article)
@@ -58,16 +65,19 @@ def _is_other(name: str, attributes: str, in_article: bool) -> bool:
         key, value = key.lower(), "".join(values)
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES:
             return True
-        if key in ("class", "id") and name not in ARTICLE and NAMES.search(value):
-            return True
-    return False
+    return name not in ARTICLE and not holds_article and _is_named_other(attributes)
 
 
-def page_blocks(page: str) -> list[tuple[str, bool]]:
+def page_blocks(page: str, holders: frozenset[int] = frozenset(), met: frozenset[str] = frozenset()) -> list[tuple[str, bool]]:
     """The page's text blocks in order, without those of other elements, and
     whether each lies in the article. Character references are decoded and white
-    space within a block is one space. Unclosed elements end with their parent."""
-    blocks, pieces, open_elements, place = [], [], [], 0
+    space within a block is one space. Unclosed elements end with their parent,
+    and an unclosed head with the first content.
+
+    Class and id names don't count for the elements around the page's first
+    article and main elements. ``holders`` are the places of such elements, and
+    ``met`` the kinds found, when the page is read again for them."""
+    blocks, pieces, open_elements, starts, place = [], [], [], [], 0
     # Depth at which an element of each kind was opened; 0 if none is.
     other = article = 0
 
@@ -77,7 +87,14 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
         if text:
             blocks.append((text, article > 0))
 
+    def end_head():
+        nonlocal other
+        del open_elements[-1], starts[-1]
+        other *= other <= len(open_elements)
+
     for token in TOKEN.finditer(page):
+        if open_elements[-1:] == ["head"] and page[place : token.start()].strip():
+            end_head()
         if not other and token.start() > place:
             pieces.append(page[place : token.start()])
         place = token.end()
@@ -92,14 +109,24 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                 while open_elements.pop() != name:
                     pass
                 depth = len(open_elements)
+                del starts[depth:]
                 other, article = other * (other <= depth), article * (article <= depth)
         elif name not in VOID:
+            if open_elements[-1:] == ["head"]:
+                end_head()
+            if name in ARTICLE and name not in met and OTHER.isdisjoint(open_elements) and not _is_named_other(token[4]):
+                met |= {name}
+                if other:
+                    return page_blocks(page, holders | set(starts), met)
             open_elements.append(name)
-            if not other and _is_other(name, token[4], article > 0):
+            starts.append(token.start())
+            if not other and _is_other(name, token[4], article > 0, token.start() in holders):
                 end_block()
                 other = len(open_elements)
             elif not article and name in ARTICLE:
                 article = len(open_elements)
+    if open_elements[-1:] == ["head"] and page[place:].strip():
+        end_head()
     if not other:
         pieces.append(page[place:])
     end_block()

@@ -52,6 +52,22 @@ def test_archives_store_equal_payloads_once(spark):
     assert rows[7].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_names_around_an_article_do_not_drop_it():
+    # Pages made up for the test.
+    story, comment = "<article><p>Story</article>", '<div id="comments"><article class="comment-body">First!</article></div>'
+    for around in ("site-content has-sidebar", "no-comments", "header-wrap", "page_with_sidebar"):
+        assert page_blocks(f'<body><div class="{around}">{story}</div>{comment}') == [("Story", True)]
+    assert page_blocks('<div class="has-sidebar"><p>Loose</p></div><div class="sidebar">Side</div>') == [("Loose", False)]
+    assert page_blocks(f'<div class="sidebar"><aside>{story}</aside>Side</div>') == []
+    assert page_blocks(f'{story}<div class="related">{story}</div>') == [("Story", True)]
+
+
+def test_unclosed_head_ends_with_the_first_content():
+    for start in ("<body>", "<p>", ""):
+        assert page_blocks(f"<html><head><meta charset=utf-8><title>T</title>\n{start}Story</html>") == [("Story", False)]
+    assert page_blocks("<head><title>T</title></head><p>Story") == [("Story", False)]
+
+
 def test_blocks_of_a_page():
     page = """<!doctype html><head><title>T</title></head><body class="has-sidebar"><header>Top</header><nav><a>Menu</a></nav>
     <div class="cookie-notice">We use <b>cookies</b></div><article><header><h1>Head &amp; line</h1></header><p>One <b>tw</b>o&nbsp;&lt;3
