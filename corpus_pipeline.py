@@ -40,8 +40,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
-    return pack_documents(docs)
+    """The token ids of all documents, in pieces with their places in training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

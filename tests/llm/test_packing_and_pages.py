@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aislewise.llm import packing
 from aislewise.llm.page_text import extract_page_text, page_blocks
 from aislewise.llm.warc import read_archives, write_archives
@@ -52,6 +53,12 @@ def test_archives_store_equal_payloads_once(spark):
     assert rows[7].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_corpus_ends_with_token_ids(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, "word " * 3000)], "doc_id long, text string")
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    assert len(rows) > 2 and all(len(r.ids) == 4 * r.length for r in rows)
+
+
 def test_names_around_an_article_do_not_drop_it():
     # Pages made up for the test.
     story, comment = "<article><p>Story</article>", '<div id="comments"><article class="comment-body">First!</article></div>'
