@@ -37,13 +37,13 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """page_id and refers_to for the pages (page_id, html) whose payload another
-    page keeps: of equal payloads of at least ``min_bytes`` the one with the
+    """page_id, digest and refers_to for the payloads of pages (page_id, html) that
+    another page keeps: of equal payloads of at least ``min_bytes`` the one with the
     largest page_id."""
     html = F.coalesce("html", F.lit(""))
     headers = pages.filter(F.col("page_id").isNotNull() & (F.octet_length(html) >= min_bytes)).select("page_id", payload_digest(html).alias("digest"))
     kept = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).filter("least < refers_to").drop("least")
-    return headers.join(small_side(kept), "digest").filter("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return headers.join(small_side(kept), "digest").filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
@@ -56,7 +56,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     columns are ignored. An empty table gives an empty archive.
     """
     found = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    found = found.join(small_side(resolve_revisits(found, min_bytes)), "page_id", "left")
+    # A page that was fetched again has several payloads, each with its own record.
+    found = found.withColumn("digest", payload_digest(F.col("html"))).join(small_side(resolve_revisits(found, min_bytes)), ["page_id", "digest"], "left")
     revisit = F.col("refers_to").isNotNull()
     uri = lambda name: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit(RECORD_END))
@@ -71,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), uri("refers_to"))),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), payload_digest(F.col("html"))),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.lit("Content-Type: application/http; msgtype=response"), F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
     records = found.select(F.concat(header, F.lit(RECORD_END), block).alias("value"))

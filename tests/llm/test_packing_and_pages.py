@@ -53,6 +53,15 @@ def test_archives_store_equal_payloads_once(spark):
     assert rows[7].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_every_payload_of_a_page_fetched_again_is_stored(spark):
+    # Pages made up for the test.
+    pages = [(5, "u", "first"), (5, "u", "second"), (9, "v", "first")]
+    path = scratch_dir(spark, "test-archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    rows = {(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in read_archives(spark, path).collect()}
+    assert rows == {(5, 9, None), (5, None, b"second"), (9, None, b"first")}
+
+
 def test_corpus_ends_with_token_ids(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, "word " * 3000)], "doc_id long, text string")
     rows = corpus_pipeline.packed(spark, docs, "").collect()
