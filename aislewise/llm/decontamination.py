@@ -2,11 +2,10 @@
 
 A document contains an item when it holds at least 80 % of the item's distinct
 five-word shingles. Comparing MinHash signatures of both texts fails when the
-document is much longer, so only items have them: the shingles with the smallest
-hashes. As at most a fifth of an item may be missing, one more than a fifth of
-its shingles suffices for a document that contains the item to hold one of them,
-so items are partitioned by size and larger ones get longer signatures. The
-documents found by signatures are verified by exact containment.
+document is much longer, so all shingles of the items are joined with those of the
+documents, and exact containment decides. An item's signature, one more than a
+fifth of its shingles, only confirms this: as at most a fifth of an item may be
+missing, every document that contains the item holds one of them.
 """
 
 from __future__ import annotations
