@@ -92,9 +92,9 @@ def find_contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS,
     place = F.expr(f"shiftrightunsigned(shingle, {64 - BITMAP_BITS})")
     marks = wanted.groupBy(F.shiftright(place, 3).cast("int").alias("byte")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")
-    ).toPandas()
+    ).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    bitmap[marks["byte"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.uint8)
+    bitmap[marks["byte"].to_numpy()] = marks["bits"].to_numpy().astype(np.uint8)
     held = texts(docs, "doc_id").mapInArrow(_marked_shingles(widths, bitmap), "doc_id long, shingle long").distinct()
     found = held.join(small_side(wanted), "shingle").groupBy("doc_id", "item_id").agg(
         F.count(F.lit(1)).alias("n_found"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("candidate")

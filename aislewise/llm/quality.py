@@ -119,9 +119,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left").select("doc_id", F.coalesce("trusted", F.lit(False)).alias("trusted"), "text")
     counted = texts.select("trusted", "text").mapInArrow(_count_ngrams, "bucket long, trusted long, raw long")
     # One row for each of the 2^16 buckets.
-    counts = counted.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).toPandas()
+    counts = counted.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).toArrow()
     shares = np.ones((2, 1 << BUCKET_BITS))
-    shares[:, counts["bucket"].to_numpy(np.int64)] += counts[["trusted", "raw"]].to_numpy(np.int64).T
+    shares[:, counts["bucket"].to_numpy()] += np.stack([counts["trusted"].to_numpy(), counts["raw"].to_numpy()])
     ratios = np.log(shares[0] / shares[0].sum()) - np.log(shares[1] / shares[1].sum())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     judged = cut_lineage(texts.mapInArrow(_measure(ratios), f"doc_id {id_type}, trusted boolean, {', '.join(f'{x} long' for x in MEASURES)}, ratio double"))

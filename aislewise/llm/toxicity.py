@@ -200,10 +200,10 @@ def class_differences(texts: DataFrame, expressions: DataFrame, max_in_memory: i
     every row of ``texts`` (doc_id, text)."""
     keyed, id_type = _keyed(expressions), texts.schema["doc_id"].dataType.simpleString()
     if expressions.count() <= max_in_memory:
-        table = keyed.toPandas()
-        keys = table["key"].to_numpy(np.int64).view(np.uint64)
+        table = keyed.toArrow()
+        keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        add = _summed(keys[order], table["value"].to_numpy(float)[order])
+        add = _summed(keys[order], table["value"].to_numpy()[order])
         return texts.select("doc_id", "text").mapInArrow(add, f"doc_id {id_type}, difference double, n_words long")
     # Equal texts have equal sums, so each distinct text is looked up once.
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -246,11 +246,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     others = counts.select("before", "word", *[(F.col(f"n{c}") - F.col(f"s{c}")).alias(f"n{c}") for c in (0, 1)])
     sample = texts.join(small_side(known.filter("sampled")), "doc_id").select(F.struct("doc_id", "toxic").alias("doc_id"), "text")
     # Numbers only, of about MAX_CALIBRATION documents.
-    unseen = class_differences(sample, fit_expressions(others)).select("difference", "n_words", "doc_id.toxic").toPandas()
+    unseen = class_differences(sample, fit_expressions(others)).select("difference", "n_words", "doc_id.toxic").toArrow()
     scored = cut_lineage(class_differences(texts, fit_expressions(counts)))
     # The chance part of a sum over n words grows with the root of n.
     normalised = unseen["difference"].to_numpy() / np.sqrt(np.maximum(unseen["n_words"].to_numpy(), 1))
-    weights = _fit_logistic(np.stack([np.ones(len(unseen)), normalised], 1), unseen["toxic"].to_numpy(float))
+    weights = _fit_logistic(np.stack([np.ones(len(unseen)), normalised], 1), unseen["toxic"].to_numpy().astype(float))
     level = F.lit(float(weights[0])) + F.col("difference") / F.sqrt(F.greatest("n_words", F.lit(1))) * float(weights[1])
     score = 1 / (1 + F.exp(-F.greatest(F.least(level, F.lit(700.0)), F.lit(-700.0))))
     return scored.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"), "difference", "n_words").select(
