@@ -49,8 +49,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder so that a
-    lost executor does not recompute a long lineage, and iterative jobs keep
-    short plans."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as Parquet to the shared checkpoint folder and read back, so
+    that a lost executor does not recompute a long lineage, and iterative jobs
+    keep short plans. Spark then plans by the size of the files: a plan that is
+    checkpointed in place keeps its estimates, and joins multiply those without
+    end over the rounds of a loop."""
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,18 +19,20 @@ TABLES = ["sales_records", "departments", "aisles", "products", "basket_orders",
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[4]")
         .appName("aislewise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aislewise-ckpt-"))
+        # The setting can't change in a running session.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="aislewise-ckpt-")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

@@ -7,6 +7,7 @@ from aislewise.functions import utc_date
 from aislewise.operators.graph import connected_components
 from aislewise.plans import baskets, sales
 from aislewise.plans.basket_reports import hierarchy_rollup, volume_vs_reorder
+from aislewise.session import cut_lineage
 
 
 def test_components_of_a_long_chain(spark):
@@ -16,6 +17,14 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in found} == {(1, 3000, 3000), (5000, 1, 1)}
 
 
+def test_size_estimates_do_not_grow_over_rounds(spark):
+    table = spark.range(1000)
+    for _ in range(4):
+        table = cut_lineage(table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
+    assert table.count() == 1000
+    assert int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 1_000_000
+
+
 def test_correlation_without_variance_is_null(spark):
     kpi = spark.createDataFrame([(1, 20, 0.5), (2, 20, 0.25)], "product_id long, times_ordered long, reorder_rate double")
     assert [r.correlation for r in volume_vs_reorder(kpi).collect()] == [None]
