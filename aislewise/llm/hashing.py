@@ -75,21 +75,34 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS
 
 
 def placed_hashes(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS, fold: bool = True, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice in order, and where they start."""
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    kind = np.zeros(n + 2, np.uint8)
-    kind[1:-1] = kinds[data]
-    cut = kind[1:] != kind[:-1]
-    cut[offsets] = True
-    starts = np.flatnonzero(cut & (kind[1:] > 0))
-    ends = np.flatnonzero(cut & (kind[:-1] > 0))
-    if stem:
-        ends = np.minimum(ends, starts + stem)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _power_table(_BASE, n), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, n)[starts]), starts
+    """Hashes of all words of a slice in order, and where they start. A long text
+    is read in parts of SLICE_BYTES, so that it takes memory for its words only."""
+    sums, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    open_word = None  # where the last part's final word starts, if it goes on
+    for first in range(0, len(data), SLICE_BYTES):
+        part = data[first : first + SLICE_BYTES]
+        inside = offsets[np.searchsorted(offsets, first) : np.searchsorted(offsets, first + len(part), "right")] - first
+        kind = np.zeros(len(part) + 2, np.uint8)
+        kind[1:-1] = kinds[part]
+        cut = kind[1:] != kind[:-1]
+        cut[inside] = True
+        begin, end = np.flatnonzero(cut & (kind[1:] > 0)), np.flatnonzero(cut & (kind[:-1] > 0))
+        goes_on = first > 0 and kind[1] > 0 and kinds[data[first - 1]] == kind[1] and not (len(inside) and inside[0] == 0)
+        if stem:
+            end = np.minimum(end, begin + stem)
+            if goes_on:
+                end[0] = min(int(end[0]), max(0, stem - first + open_word))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[part] * _power_table(_BASE, len(part)), out=total[1:])
+        found = (total[end] - total[begin]) * _power_table(_BASE_INVERSE, len(part))[begin]
+        if goes_on:
+            sums[-1][-1:] += found[:1] * np.uint64(pow(_BASE, first - open_word, 1 << 64))
+            found, begin = found[1:], begin[1:]
+        if len(begin):
+            open_word = first + int(begin[-1])
+            sums.append(found)
+            starts.append(begin + first)
+    return mix(np.concatenate(sums)), np.concatenate(starts)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
