@@ -10,13 +10,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.plans.baskets import enrich_lines, kpi_aisle_orders, kpi_product_reorder
+from aislewise.plans.baskets import by_line_count, enrich_lines, kpi_aisle_orders, kpi_product_reorder
 from aislewise.plans.sales import clean_sales, kpi_category_sales
 from aislewise.session import cut_lineage, scratch_dir
 from aislewise.sources import schemas as S
-from aislewise.sources.delimited import read_delimited, stamp_load_time
-from aislewise.sources.files import exists, make_marker, move_into_place, set_aside
-from aislewise.sources.landing import audit_files, parse_files
+from aislewise.sources.delimited import read_delimited, stamp_load_time, write_delivery
+from aislewise.sources.files import exists, make_folder, make_marker, move_into_place, set_aside
+from aislewise.sources.landing import audit_files, file_kind, parse_files
 from aislewise.sources.layers import LayerStore, StagedRows
 from aislewise.sources.tables import BasketTables, read_source
 
@@ -95,8 +95,7 @@ def _write_layer(store: LayerStore, layer: str, jobs: list[tuple]) -> list[tuple
 
 
 def _switch_all(store: LayerStore, tables: list[StagedRows]) -> list[tuple[str, str, int]]:
-    for table in tables:
-        store.switch(table)
+    store.switch_all(tables)
     return [(table.layer, table.name, table.rows) for table in tables]
 
 
@@ -159,8 +158,52 @@ def refresh_layers(store: LayerStore, bronze: dict[str, DataFrame], minimum: int
     return store.spark.createDataFrame(counts, "layer string, table_name string, rows long"), checks
 
 
-def refresh_silver_extras(store: LayerStore) -> DataFrame:
-    """Write the silver tables that sit beside the two facts, from the stored
+def rebuild_sales(store: LayerStore, sales_raw: DataFrame) -> list[StagedRows]:
+    """Replace the bronze sales table by ``sales_raw`` and bring silver and gold in
+    line. Readers see the three tables change together, once all are written."""
+    raw = store.stage(sales_raw, "bronze", "sales_raw", S.SALES_RAW)
+    clean = store.stage(clean_sales(store.read_staged(raw)), "silver", "sales_clean", S.SALES_CLEAN)
+    gold = store.stage(kpi_category_sales(store.read_staged(clean)), "gold", "kpi_category_sales", S.KPI_CATEGORY_SALES)
+    store.switch_all([raw, clean, gold])
+    return [raw, clean, gold]
+
+
+def rebuild_baskets(store: LayerStore, bronze: dict[str, DataFrame], minimum: int = 10) -> list[StagedRows]:
+    """Replace the bronze basket tables named in ``bronze`` by its rows and bring
+    silver and gold in line, all together like ``rebuild_sales``."""
+    jobs = [(name, bronze[name], schema, parts) for name, _, schema, parts in _BRONZE if name in bronze]
+    staged = _stage_layer(store, "bronze", jobs)
+    rows = {x.name: store.read_staged(x) for x in staged}
+    table = lambda name: rows[name] if name in rows else store.read("bronze", name)
+    baskets = BasketTables(*map(table, ("order_lines_prior", "orders", "products", "aisles", "departments")))
+    staged.append(store.stage(enrich_lines(baskets), "silver", "order_lines_enriched", S.ORDER_LINES_ENRICHED))
+    fact = store.read_staged(staged[-1])
+    staged += _stage_layer(store, "gold", [
+        ("kpi_aisle_orders", kpi_aisle_orders(fact), S.KPI_AISLE_ORDERS, ()),
+        ("kpi_product_reorder", kpi_product_reorder(fact, minimum), S.KPI_PRODUCT_REORDER, ()),
+    ])
+    store.switch_all(staged)
+    return staged
+
+
+def refresh_sales_from_files(store: LayerStore, folder: str, load_time: dt.datetime | None = None) -> list[StagedRows]:
+    """Load the dropped sales files under ``folder`` through bronze and silver to the
+    gold category table."""
+    return rebuild_sales(store, stamp_load_time(read_delimited(store.spark, folder, "sales"), load_time))
+
+
+def refresh_baskets_from_files(store: LayerStore, folders: dict[str, str], minimum: int = 10,
+                               load_time: dt.datetime | None = None) -> list[StagedRows]:
+    """Load a delivery of the six basket tables, each from the folder of its bronze
+    table's name, through bronze and silver to the gold basket tables."""
+    at = load_time or dt.datetime.now(dt.timezone.utc)
+    return rebuild_baskets(store, {
+        name: stamp_load_time(read_delimited(store.spark, folder, _DROPPED[name][1]), at) for name, folder in folders.items()
+    }, minimum)
+
+
+def rebuild_silver_extras(store: LayerStore) -> list[StagedRows]:
+    """Replace the silver tables that sit beside the two facts, from the stored
     bronze layer: the train-basket fact and the two quarantine tables (rows
     that cleaning drops, merges or degrades, each with its reason)."""
     from aislewise.plans.basket_reports import order_line_quarantine
@@ -171,13 +214,20 @@ def refresh_silver_extras(store: LayerStore) -> DataFrame:
         lines=bronze["order_lines_train"], orders=bronze["orders"], products=bronze["products"],
         aisles=bronze["aisles"], departments=bronze["departments"],
     )
-    counts = _write_layer(store, "silver", [
+    staged = _stage_layer(store, "silver", [
         ("order_lines_train_enriched", enrich_lines(train), S.ORDER_LINES_ENRICHED, ()),
         ("sales_quarantine", sales_quarantine(bronze["sales_raw"]), S.SALES_QUARANTINE, ()),
         ("order_line_quarantine",
          order_line_quarantine(bronze["order_lines_prior"], bronze["orders"], bronze["products"]),
          S.ORDER_LINE_QUARANTINE, ()),
     ])
+    store.switch_all(staged)
+    return staged
+
+
+def refresh_silver_extras(store: LayerStore) -> DataFrame:
+    """Rows of each table that ``rebuild_silver_extras`` writes."""
+    counts = [(x.layer, x.name, x.rows) for x in rebuild_silver_extras(store)]
     return store.spark.createDataFrame(counts, "layer string, table_name string, rows long")
 
 
@@ -292,6 +342,29 @@ def ingest_basket_files_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_basket_files(store, read_source(spark, base_dir, "landing_lines"))
 
 
+def refresh_sales_from_files_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold category table, from the dropped sales files put into storage."""
+    root = scratch_dir(spark, "sales-files")
+    store = LayerStore(spark, f"{root}/layers", prefix=f"sales_files_{uuid.uuid4().hex[:8]}")
+    write_delivery(read_source(spark, base_dir, "landing_lines"), f"{root}/files", F.when(file_kind("path") == "sales", "sales"))
+    make_folder(spark, f"{root}/files/place=sales")
+    refresh_sales_from_files(store, f"{root}/files/place=sales")
+    return store.read("gold", "kpi_category_sales")
+
+
+def refresh_baskets_from_files_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold aisle table, from a delivery of the basket store put into storage."""
+    root = scratch_dir(spark, "basket-files")
+    store = LayerStore(spark, f"{root}/layers", prefix=f"basket_files_{uuid.uuid4().hex[:8]}")
+    place = F.nullif(F.regexp_extract("path", r"(^|/)raw/([^/]+)/", 2), F.lit(""))
+    write_delivery(read_source(spark, base_dir, "basket_files"), f"{root}/files", place)
+    folders = {name: f"{root}/files/place={name}" for name in _DROPPED if name != "sales_raw"}
+    for folder in folders.values():
+        make_folder(spark, folder)
+    refresh_baskets_from_files(store, folders)
+    return by_line_count(store.read("gold", "kpi_aisle_orders"))
+
+
 def landing_file_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_file_audit(read_source(spark, base_dir, "landing_lines"))
 

@@ -30,6 +30,34 @@ def make_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which readers find whole or not at all."""
+    staging = f"{path}-staging-{uuid.uuid4().hex[:12]}"
+    src, fs = _fs(spark, staging)
+    fs.mkdirs(src.getParent())
+    out = fs.create(src, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(src, _fs(spark, path)[0]):
+        raise RuntimeError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder, in order; none if it is absent."""
+    p, fs = _fs(spark, folder)
+    return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def set_aside(spark: SparkSession, path: str, other: str) -> None:
     """Rename a folder to a name that is not taken."""
     src, fs = _fs(spark, path)
