@@ -1,58 +1,44 @@
 """Editing and deleting rows of a table that has no primary key.
 
 A row is identified by all of its values (NULLs equal) plus its number among
-identical copies. Only copies of targeted rows are numbered, and only as
-many of them as the edits can reach: the numbering window carries a constant
-row limit, which Spark applies per partition before the shuffle, so a group
-of copies holding a large share of the table is cut down map-side instead of
-landing whole in one task.
+identical copies. As copies are identical, it does not matter which of them an
+edit takes: rows that no edit names stay where they are, and of each named row
+as many copies are written anew as the edits leave. So copies are only counted,
+which Spark combines before the shuffle, and never numbered or brought together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.lookup import small_side
-from aislewise.session import cut_lineage
+
+#: Copies of one row are written anew in blocks of so many, which are spread over tasks.
+COPIES_AT_ONCE = 1024
 
 
 class EditConflictError(ValueError):
     """Two edits name the same target row and occurrence."""
 
 
-def _identified(df: DataFrame) -> DataFrame:
-    """``df`` with its row value as one struct (NULL fields compare equal in
-    joins and groupings) and a row id.
-
-    The rows are checkpointed with their ids to the shared checkpoint folder
-    before use: the plan reads them in several branches, and an id drawn
-    again after a lost executor could differ when the input comes out of a
-    shuffle. The output rewrites the whole table anyway, so this adds one
-    write of it.
-    """
-    with_id = cut_lineage(df.withColumn("_rid", F.monotonically_increasing_id()))
-    return with_id.select(*df.columns, F.struct(*df.columns).alias("_row"), "_rid")
-
-
-def _targeted(identified: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows equal to a wanted row value. The set of wanted values is as large
-    as the edits, so it is broadcast when its checked size allows; the table
-    itself is then filtered where it lies, without a shuffle."""
-    values = small_side(wanted.select(F.col("_target").alias("_row")).distinct())
-    return identified.join(values, "_row", "left_semi")
-
-
-def _numbered_copies(identified: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
-    """Copies of the wanted row values, numbered 1.. by id, up to ``limit``."""
-    targeted = _targeted(identified, wanted)
-    rank = F.row_number().over(Window.partitionBy("_row").orderBy("_rid"))
-    return targeted.withColumn("_copy", rank).filter(F.col("_copy") <= F.lit(limit))
+def _split(df: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` that equal no ``_target`` of ``wanted``, and the others as
+    ``_row`` with their number of ``_copies``. The targets are as many as the edits,
+    so they are broadcast when their checked size allows, and the table is filtered
+    where it lies."""
+    rows = df.select(*df.columns, F.struct(*df.columns).alias("_row"))
+    targets = small_side(wanted.select(F.col("_target").alias("_row")).distinct())
+    named = rows.join(targets, "_row", "left_semi").groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
+    return rows.join(targets, "_row", "left_anti").select(*df.columns), named
 
 
-def _copy_counts(identified: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Copies of each wanted row value, counted with map-side combining."""
-    return _targeted(identified, wanted).groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
+def _written_anew(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``_left`` copies of each ``_row``."""
+    blocks = rows.filter("_left > 0").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_left") - 1) / COPIES_AT_ONCE))))
+    size = F.least(F.col("_left") - F.col("_block") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE)).cast("int")
+    copies = blocks.repartition("_row", "_block").withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
+    return copies.select(*[F.col("_row").getField(c).alias(c) for c in columns])
 
 
 def update_rows(df: DataFrame, edits: DataFrame) -> DataFrame:
@@ -63,43 +49,22 @@ def update_rows(df: DataFrame, edits: DataFrame) -> DataFrame:
     Two edits of the same target and occurrence raise
     :class:`EditConflictError` before anything is computed.
     """
-    cols = df.columns
     clashes = edits.groupBy("target", "occurrence").count().filter(F.col("count") > 1)
     if clashes.limit(1).count() > 0:
         raise EditConflictError("two edits name the same target row and occurrence")
     wanted = edits.select(F.col("target").alias("_target"), F.col("occurrence").alias("_occ"), F.col("new_row").alias("_new"))
-    ident = _identified(df)
-    copies = _copy_counts(ident, wanted)
-    valid = wanted.join(copies, wanted["_target"] == copies["_row"]).filter(F.col("_occ") <= F.col("_copies"))
-    # Copies are identical, so the m valid edits of a row may take copies 1..m.
-    slot = F.row_number().over(Window.partitionBy("_target").orderBy("_occ"))
-    valid = valid.withColumn("_slot", slot).select("_target", "_slot", "_new")
-    reach = valid.agg(F.max("_slot")).first()[0]
-    if not reach:
-        return df
-    numbered = _numbered_copies(ident, valid, int(reach))
-    replaced = numbered.join(
-        valid, (numbered["_row"] == valid["_target"]) & (numbered["_copy"] == valid["_slot"])
-    ).select("_rid", "_new")
-    kept = ident.join(small_side(replaced.select("_rid")), "_rid", "left_anti").select(*cols)
-    return kept.unionByName(replaced.select(*[F.col(f"_new.{c}").alias(c) for c in cols]))
+    others, named = _split(df, wanted)
+    valid = wanted.join(named, wanted["_target"] == named["_row"]).filter(F.col("_occ").between(1, F.col("_copies")))
+    taken = valid.groupBy(F.col("_row").alias("_target")).agg(F.count(F.lit(1)).alias("_taken"))
+    left = named.join(taken, named["_row"] == taken["_target"], "left").withColumn("_left", F.col("_copies") - F.coalesce("_taken", F.lit(0)))
+    changed = valid.select(*[F.col("_new").getField(c).alias(c) for c in df.columns])
+    return others.unionByName(_written_anew(left, df.columns)).unionByName(changed)
 
 
 def delete_rows(df: DataFrame, targets: DataFrame) -> DataFrame:
     """Remove ``min(n, copies)`` copies of each target ``(target struct, n)``;
     a target listed twice adds its counts."""
-    cols = df.columns
     wanted = targets.groupBy(F.col("target").alias("_target")).agg(F.sum("n").alias("_n"))
-    ident = _identified(df)
-    copies = _copy_counts(ident, wanted)
-    sized = wanted.join(copies, wanted["_target"] == copies["_row"]).select("_target", "_n", "_copies")
-    # Targets that remove every copy need no numbering: an anti-join drops them.
-    everything = sized.filter(F.col("_n") >= F.col("_copies")).select(F.col("_target").alias("_row"))
-    some = sized.filter(F.col("_n") < F.col("_copies")).select("_target", "_n")
-    out = ident.join(small_side(everything), "_row", "left_anti")
-    reach = some.agg(F.max("_n")).first()[0]
-    if reach:
-        numbered = _numbered_copies(ident, some, int(reach))
-        gone = numbered.join(some, (numbered["_row"] == some["_target"]) & (numbered["_copy"] <= some["_n"])).select("_rid")
-        out = out.join(small_side(gone), "_rid", "left_anti")
-    return out.select(*cols)
+    others, named = _split(df, wanted)
+    left = named.join(wanted, named["_row"] == wanted["_target"]).withColumn("_left", F.col("_copies") - F.greatest("_n", F.lit(0)))
+    return others.unionByName(_written_anew(left, df.columns))
