@@ -43,6 +43,8 @@ class StagedRows:
     partition_by: tuple[str, ...]
     location: str
     rows: int
+    #: Partition columns that hold texts which ``_as_folder`` has changed.
+    changed: tuple[str, ...] = ()
 
 
 def _as_folder(value: Column) -> Column:
@@ -51,10 +53,10 @@ def _as_folder(value: Column) -> Column:
     return F.when(value.rlike('^"*$'), F.concat(value, F.lit('"'))).otherwise(value)
 
 
-def _from_folder(schema: StructType, partition_by: Sequence[str]) -> list[str]:
-    """SQL of all columns in order, with partition values as they were written."""
-    texts = {x for x in partition_by if isinstance(schema[x].dataType, StringType)}
-    return [f"CASE WHEN `{x}` RLIKE '^\"+$' THEN substring(`{x}`, 2) ELSE `{x}` END AS `{x}`" if x in texts else f"`{x}`" for x in schema.names]
+def _from_folder(schema: StructType, changed: Sequence[str]) -> list[str]:
+    """SQL of all columns in order, with partition values as they were written.
+    Other columns stay plain, so that the catalog itself can filter partitions."""
+    return [f"CASE WHEN `{x}` RLIKE '^\"+$' THEN substring(`{x}`, 2) ELSE `{x}` END AS `{x}`" if x in changed else f"`{x}`" for x in schema.names]
 
 
 @dataclass
@@ -95,13 +97,14 @@ class LayerStore:
         parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         return f"CREATE TABLE IF NOT EXISTS {self.table(layer, name)} ({cols}) USING parquet{parts} LOCATION '{location}'"
 
-    def _show(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str], location: str) -> None:
+    def _show(self, layer: str, name: str, schema: StructType, partition_by: Sequence[str], location: str,
+              changed: Sequence[str] = ()) -> None:
         """Register a run folder's partitions as a table behind ``name``, then let
         the view of that name read it: one catalog change."""
         view, behind = self.table(layer, name), f"{name}__{location.rsplit('/', 1)[-1].removeprefix('run=').replace('-', '_')}"
         self.spark.sql(self._ddl(layer, behind, schema, partition_by, location))
         self.spark.sql(f"ALTER TABLE {self.table(layer, behind)} RECOVER PARTITIONS")
-        query = f"SELECT {', '.join(_from_folder(schema, partition_by))} FROM {self.table(layer, behind)}"
+        query = f"SELECT {', '.join(_from_folder(schema, changed))} FROM {self.table(layer, behind)}"
         known = self.spark.catalog.tableExists(view)
         if known and self.spark.catalog.getTable(view).tableType != "VIEW":
             # A table of this name was partitioned in place before; only this once it is replaced in two steps.
@@ -127,20 +130,21 @@ class LayerStore:
         write_id = f"{self.run_id}-{uuid.uuid4().hex[:8]}"
         location = f"{self.root}/{layer}/{name}/run={write_id}"
         observed = Observation(f"{layer}_{name}_{write_id}")
-        folder_text = lambda f, value: _as_folder(value) if f.name in partition_by and isinstance(f.dataType, StringType) else value
-        rows = df.select(*[folder_text(f, F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
+        texts = [x for x in partition_by if isinstance(schema[x].dataType, StringType)]
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows = rows.withColumns({x: _as_folder(F.col(x)) for x in texts})
         self.written.setdefault(self.table(layer, name), []).append(location)
-        writer = rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = rows.observe(observed, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(x).rlike('^"+$')).alias(f"changed_{x}") for x in texts]).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        count = int(observed.get["rows"])
+        count, changed = int(observed.get["rows"]), tuple(x for x in texts if observed.get[f"changed_{x}"])
         log.info("%s: %d rows written", self.table(layer, name), count)
-        return StagedRows(layer, name, schema, tuple(partition_by), location, count)
+        return StagedRows(layer, name, schema, tuple(partition_by), location, count, changed)
 
     def read_staged(self, staged: StagedRows) -> DataFrame:
         rows = self.spark.read.schema(staged.schema).parquet(staged.location)
-        return rows.selectExpr(*_from_folder(staged.schema, staged.partition_by))
+        return rows.selectExpr(*_from_folder(staged.schema, staged.changed))
 
     def switch(self, staged: StagedRows) -> None:
         """Point the table at its staged rows."""
@@ -149,7 +153,7 @@ class LayerStore:
         )
         table = self.table(layer, name)
         if partition_by:
-            self._show(layer, name, schema, partition_by, location)
+            self._show(layer, name, schema, partition_by, location, staged.changed)
             return
         if [(f.name, f.dataType) for f in self.spark.table(table).schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
             # One catalog change: readers find the old rows or the new ones.
@@ -177,7 +181,7 @@ class LayerStore:
         names = file_names(self.spark, self._records)
         for record in [x for x in names if x.endswith(".json") and f"{x}.done" not in names]:
             for entry in json.loads(read_text(self.spark, f"{self._records}/{record}")):
-                entry |= {"schema": StructType.fromJson(entry["schema"]), "partition_by": tuple(entry["partition_by"])}
+                entry |= {"schema": StructType.fromJson(entry["schema"]), "partition_by": tuple(entry["partition_by"]), "changed": tuple(entry["changed"])}
                 self.switch(StagedRows(**entry))
             make_marker(self.spark, f"{self._records}/{record}.done")
 
