@@ -22,7 +22,7 @@ def test_size_estimates_do_not_grow_over_rounds(spark):
     for _ in range(4):
         table = cut_lineage(table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other")).select("id"))
     assert table.count() == 1000
-    assert int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 1_000_000
+    assert int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1_000_000
 
 
 def test_correlation_without_variance_is_null(spark):
