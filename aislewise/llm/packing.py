@@ -45,6 +45,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PLAIN_SPLIT = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+")
 PLAIN_TEXT = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
 CACHED_WORDS = 100_000
+#: Mark between texts, which has the id after the vocabulary's last one wherever a text holds it.
+TEXT_END = "<|endoftext|>"
 
 PIECES = "doc_id long, start long, length long, size int, ids_crc32 long, doc_tokens long, ids binary, task int, place long"
 
@@ -56,11 +58,11 @@ class Tokenizer:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={TEXT_END: len(table)})
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def _new_word(self, word: str) -> bytes:
         ids = self._encode(word)
@@ -69,7 +71,7 @@ class Tokenizer:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not PLAIN_TEXT.fullmatch(text):
+        if TEXT_END in text or not PLAIN_TEXT.fullmatch(text):
             return self._encode(text)
         known = self.known.get
         return b"".join([known(x) or self._new_word(x) for x in PLAIN_SPLIT.findall(text)])

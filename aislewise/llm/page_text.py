@@ -45,6 +45,9 @@ ROLES = set("navigation banner contentinfo complementary search form dialog aler
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|login|nav\w*|menu|breadcrumbs?"
     r"|sidebar|footer|header|masthead|comments?|disqus|replies|respond|related|recommend\w*|share|sharing|social|widget|toolbar|pagination|pager|skip)(?=$|[\s_-]|\d)", re.I)
+#: Words that only say how such an element is built or placed, as in share-buttons.
+PARTS = set("area bar block bottom box buttons container inner items left links list outer panel posts right section slot stories top unit wrap wrapper".split())
+HEADINGS = {f"h{k}" for k in range(1, 7)}
 #: Names that say what a page has or lacks, not what the element is.
 ABOUT_PAGE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
@@ -55,6 +58,20 @@ def _is_named_other(attributes: str) -> bool:
     return any(key.lower() in ("class", "id") and NAMES.search(ABOUT_PAGE.sub("", "".join(values))) for key, *values in found)
 
 
+def _is_wholly_other(name: str, attributes: str) -> bool:
+    """Whether an element within the article has a name of nothing but such words.
+    An article writes about menus and share prices too, so share-price is its own,
+    and so are marked phrases and headings, whose ids repeat what they say."""
+    if name in INLINE or name in HEADINGS:
+        return False
+    for key, *values in ATTRIBUTE.findall(attributes):
+        for own in "".join(values).lower().split() if key.lower() in ("class", "id") else ():
+            words = [x for x in re.split(r"[_\W\d]+", own) if x and x not in PARTS]
+            if words and all(x != "header" and NAMES.fullmatch(x) for x in words):
+                return True
+    return False
+
+
 def _is_other(name: str, attributes: str, in_article: bool, holds_article: bool) -> bool:
     if name in OTHER:
         # An article's own header holds its headline.
@@ -65,7 +82,9 @@ def _is_other(name: str, attributes: str, in_article: bool, holds_article: bool)
         key, value = key.lower(), "".join(values)
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value.lower() in ROLES:
             return True
-    return name not in ARTICLE and not holds_article and _is_named_other(attributes)
+    if name in ARTICLE or holds_article:
+        return False
+    return _is_wholly_other(name, attributes) if in_article else _is_named_other(attributes)
 
 
 def page_blocks(page: str, holders: frozenset[int] = frozenset(), met: frozenset[str] = frozenset()) -> list[tuple[str, bool]]:

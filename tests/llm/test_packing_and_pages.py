@@ -14,11 +14,10 @@ from aislewise.session import scratch_dir
 
 
 def test_packed_sequences_hold_every_token_once(spark):
-    texts = ["", None, "it's  two   spaces \n\n x_y __ ²½ 日本 😀 <|endoftext|>", "don't 'S ''ll \r\n\tend  ", "word " * 5000] + [f"text {k} " * (k % 90) for k in range(300)]
+    texts = ["", None, "it's  two   spaces \n\n x_y __ ²½ 日本 😀 <|endoftext|>", "one <|endoftext|>  two<|endoftext|><|endoftext", "don't 'S ''ll \r\n\tend  ", "word " * 5000] + [f"text {k} " * (k % 90) for k in range(300)]
     docs = spark.createDataFrame([(k, t, 9) for k, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
     pieces = packing.pack_documents(docs, with_ids=True).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for k, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[k] or "", add_special_tokens=False).ids, 0], "<u4")
         assert b"".join(own["ids"]) == ids.tobytes() and set(own["doc_tokens"]) == {len(ids)}
@@ -103,3 +102,13 @@ def test_text_that_a_host_repeats_is_left_out(spark):
     terms = "Read all of our terms before you go on"
     assert found == {1: "Story number 1 is told only here at 1", 2: "Story number 2 is told only here at 2", 3: f"{terms} Story number 3 is told only here at 3", 4: "", 5: terms}
     assert extract_page_text(pages.limit(0)).collect() == []
+
+
+def test_articles_keep_elements_named_after_what_they_say():
+    page = (
+        "<div class='site-menu'>Home</div><article><p class='share-price'>Shares fell.</p><h2 id='related-work'>Related work</h2>"
+        "<section id='comments-on-method'>On the method.</section><p>The <span class='menu'>lunch menu</span> is short.</p>"
+        "<div class='header'>By us</div><div class='share-buttons'>Tweet</div><ul class='related-posts list'><li>More</li></ul>"
+        "<section id='comments'>First!</section><div class='post ad-slot-2'>Buy</div></article>"
+    )
+    assert " ".join(x for x, _ in page_blocks(page)) == "Shares fell. Related work On the method. The lunch menu is short. By us"
