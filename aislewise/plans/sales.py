@@ -20,6 +20,7 @@ from aislewise.functions import (
     round_half_up,
     trim_spaces,
 )
+from aislewise.operators.lookup import small_side
 from aislewise.operators.relational import drop_blank_rows, require_not_null
 from aislewise.sources import schemas as S
 from aislewise.sources.layers import stored
@@ -101,6 +102,31 @@ def by_revenue(kpi: DataFrame) -> DataFrame:
     return kpi.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
 
 
+def category_kpi_history(raw: DataFrame) -> DataFrame:
+    """The category KPI as it stood after each load date (UTC), from bronze sales.
+
+    A sale counts from its first delivery on. Sales are summed per load date and
+    category first; running totals and the dates without change follow from these
+    few rows, so no load's sales are read again for a later one."""
+    loads = raw.select(utc_date("ingested_at").alias("load_date")).filter("load_date IS NOT NULL").distinct()
+    last = loads.agg(F.max("load_date")).first()[0]
+    sales = clean_sales(raw).withColumn("load_date", utc_date("ingested_at")).filter("load_date IS NOT NULL")
+    daily = sales.groupBy("category", "load_date").agg(
+        F.sum(F.col("revenue").cast("decimal(28,2)")).alias("revenue"), F.sum("units").alias("units"),
+        F.sum(F.col("price").cast("decimal(28,8)")).alias("prices"), F.count("price").alias("priced"),
+    )
+    days = Window.partitionBy("category").orderBy("load_date")
+    total = lambda x: F.sum(x).over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.coalesce(F.date_sub(F.lead("load_date").over(days), 1), F.lit(last).cast("date"))
+    standing = daily.select(
+        "load_date", "category", until.alias("until"),
+        total("revenue").cast("double").alias("total_revenue"), total("units").cast("long").alias("units_sold"),
+        F.try_divide(total("prices").cast("double"), total("priced")).alias("avg_price"),
+    )
+    standing = standing.withColumn("load_date", F.explode(F.sequence("load_date", "until"))).drop("until")
+    return standing.join(small_side(loads), "load_date", "left_semi")
+
+
 def monthly_category_sales(sales_clean: DataFrame) -> DataFrame:
     """Revenue, units and sale count per calendar month and category."""
     return (
@@ -305,6 +331,10 @@ def clean_sales_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(sales_clean_from(spark, base_dir), "silver", "sales_clean", S.SALES_CLEAN)
 
 
+def category_kpi_history_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_kpi_history(read_source(spark, base_dir, "sales_records"))
+
+
 def kpi_category_sales_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The gold category table, stored and read back."""
     kpi = kpi_category_sales(sales_clean_from(spark, base_dir))
@@ -406,6 +436,13 @@ FROM clean GROUP BY category
 ORDER BY total_revenue DESC NULLS LAST, category NULLS LAST
 """
 
+CATEGORY_KPI_HISTORY_SQL = f"""
+WITH clean AS ({SALES_CLEAN_SQL}),
+loads AS (SELECT DISTINCT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS load_date FROM sales_records WHERE ingested_at IS NOT NULL)
+SELECT load_date, category, {_MONEY_SUM} AS total_revenue, CAST(sum(units) AS BIGINT) AS units_sold, {_exact_mean("price")} AS avg_price
+FROM loads JOIN clean ON CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) <= load_date GROUP BY load_date, category
+"""
+
 MONTHLY_CATEGORY_SALES_SQL = f"""
 WITH clean AS ({SALES_CLEAN_SQL})
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category,

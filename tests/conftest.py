@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["sales_records", "departments", "aisles", "products", "basket_orders", "order_lines_prior",
-          "order_lines_train", "landing_lines"]
+          "order_lines_train", "landing_lines", "checkouts"]
 
 
 @pytest.fixture(scope="session")
