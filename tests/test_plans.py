@@ -66,3 +66,13 @@ def test_broadcast_only_below_checked_size(spark):
     # a side over the limit comes back unchanged, with no broadcast hint
     assert small_side(small, max_rows=10) is small
     assert small_side(small) is not small
+
+
+def test_tasks_grow_in_number_with_the_lines(spark, sf001, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 100)
+    lines = read_source(spark, sf001, "order_lines_prior").select("order_id", "product_id", "add_to_cart_order", "reordered")
+    fact = baskets.fact_from(spark, sf001)
+    assert fact.rdd.getNumPartitions() >= lines.count() / 100
+    # Repeats, orders and whatever is grouped by order share one shuffle of the lines.
+    plan = plan_of(fact.groupBy("order_id", "aisle").count())
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
