@@ -17,16 +17,20 @@ from aislewise.session import scratch_dir
 ONE_TIME_SECRET = secrets.token_hex(32)
 
 
-def _reference(kind: str, secret: str):
-    """Keyed hashes of ids. They are computed in Python so that the secret is in no
-    query plan or log, as a literal of a built-in hash function would be."""
+def _reference(kind: str, secret: str, place: bool = False):
+    """Keyed hashes of ids, or with ``place`` their first 63 bits as a number. They are
+    computed in Python so that the secret is in no query plan or log, as a literal of a
+    built-in hash function would be."""
     key = secret.encode()
 
-    @F.pandas_udf("string")
     def refer(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else hmac.digest(key, f"{kind}:{x}".encode(), "sha256").hex())
+        # The lines of an order lie together, so each id of a batch is hashed once.
+        codes, known = pd.factorize(ids)
+        digests = [hmac.digest(key, f"{kind}:{x}".encode(), "sha256") for x in known]
+        found = [int.from_bytes(x[:8]) >> 1 for x in digests] if place else [x.hex() for x in digests]
+        return pd.Series([*found, None], dtype="Int64" if place else object).take(codes).reset_index(drop=True)
 
-    return refer
+    return F.pandas_udf(refer, "long" if place else "string")
 
 
 def share_order_lines(fact: DataFrame, secret: str, path: str) -> DataFrame:
@@ -35,16 +39,21 @@ def share_order_lines(fact: DataFrame, secret: str, path: str) -> DataFrame:
 
     With one ``secret``, an id has the same reference in every export. Nobody can
     compute or check one without it. A NULL id has a NULL reference. Rows are
-    dealt and sorted by reference, as their order would else follow the ids.
+    dealt and sorted by reference, as their order would else follow the ids. They
+    move with their short ids and get the long references last. As the lines of an
+    order stay together, its references take little space in the files.
     """
     if not secret:
         raise ValueError("a secret is needed to share order lines")
     # As text, so that pandas doesn't turn ids beside NULLs into floating-point numbers.
-    shared = fact.select(*[
-        _reference(x.removesuffix("_id"), secret)(F.col(x).cast("string")).alias(x.replace("_id", "_ref")) if x in ("order_id", "user_id") else x
+    text = lambda x: F.col(x).cast("string")
+    placed = fact.withColumn("_place", F.coalesce(_reference("order", secret, place=True)(text("order_id")), "product_id"))
+    dealt = placed.repartition("_place").sortWithinPartitions("_place", "product_id")
+    shared = dealt.select(*[
+        _reference(x.removesuffix("_id"), secret)(text(x)).alias(x.replace("_id", "_ref")) if x in ("order_id", "user_id") else x
         for x in fact.columns
     ])
-    shared.repartition("order_ref", "product_id").sortWithinPartitions("order_ref", "product_id").write.parquet(path)
+    shared.write.option("compression", "zstd").parquet(path)
     return fact.sparkSession.read.schema(shared.schema).parquet(path)
 
 

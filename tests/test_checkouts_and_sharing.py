@@ -60,6 +60,18 @@ def test_shared_lines_hide_ids_and_keep_baskets(spark, sf001):
             share(fact, secret)
 
 
+def test_shared_lines_of_an_order_stay_together(spark, sf001):
+    # Only then do files store an order's long references about once, not for each line.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shared = sharing.share_order_lines(fact_from(spark, sf001), "made up for this test", scratch_dir(spark, "shared"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = shared.select("order_ref", F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.count() == files.select("order_ref").distinct().count()
+
+
 def test_faulty_catalogue_edits_change_nothing(spark, sf001):
     store = LayerStore(spark, scratch_dir(spark, "edits"), prefix=f"edits_{uuid.uuid4().hex[:8]}")
     refresh.full_refresh(spark, sf001, store)
