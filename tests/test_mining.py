@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
 
+from aislewise.operators import itemsets
 from aislewise.operators.graph import connected_components, weighted_pagerank
 from aislewise.operators.itemsets import association_rules, frequent_itemsets, pair_counts
 
@@ -97,3 +99,16 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for n, i in idx.items():
         assert abs(got[n] - r[i]) <= 1e-6 * r[i]
+
+
+def test_pairing_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    baskets = as_frame(spark, random_baskets())
+    expected = {tuple(r) for r in pair_counts(baskets, 5).collect()}
+    monkeypatch.setattr(itemsets, "ROWS_PER_TASK", 50)
+    for largest in (1_000, 4):  # with the latter, some baskets are paired apart
+        monkeypatch.setattr(itemsets, "LARGE_BASKET", largest)
+        pairs = pair_counts(baskets, 5)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        tasks = [int(n) for n in re.findall(r"hashpartitioning\(basket#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+        assert tasks and min(tasks) > 8
+        assert {tuple(r) for r in pairs.collect()} == expected
