@@ -4,6 +4,7 @@ Parquet scans."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import functions as F
@@ -76,3 +77,9 @@ def test_tasks_grow_in_number_with_the_lines(spark, sf001, monkeypatch):
     # Repeats, orders and whatever is grouped by order share one shuffle of the lines.
     plan = plan_of(fact.groupBy("order_id", "aisle").count())
     assert plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_distinct_counts_do_not_copy_the_lines(spark, sf001):
+    fact = baskets.fact_from(spark, sf001)
+    for report in (br.department_orders(fact),):
+        assert "Expand" not in plan_of(report)
