@@ -81,5 +81,5 @@ def test_tasks_grow_in_number_with_the_lines(spark, sf001, monkeypatch):
 
 def test_distinct_counts_do_not_copy_the_lines(spark, sf001):
     fact = baskets.fact_from(spark, sf001)
-    for report in (br.department_orders(fact),):
+    for report in (br.department_orders(fact), baskets.kpi_aisle_orders(fact)):
         assert "Expand" not in plan_of(report)
