@@ -83,3 +83,12 @@ def test_distinct_counts_do_not_copy_the_lines(spark, sf001):
     fact = baskets.fact_from(spark, sf001)
     for report in (br.department_orders(fact), baskets.kpi_aisle_orders(fact)):
         assert "Expand" not in plan_of(report)
+
+
+def dealt_by_shopper(df) -> bool:
+    return bool(re.search(r"hashpartitioning\(user_id#\d+L?(, product_id#\d+L?)?, \d+\), REPARTITION_BY_NUM", plan_of(df)))
+
+
+def test_shopper_reports_deal_lines_by_their_number(spark, sf001):
+    fact = baskets.fact_from(spark, sf001)
+    assert dealt_by_shopper(br.user_product_history(fact))
