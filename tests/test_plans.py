@@ -92,3 +92,4 @@ def dealt_by_shopper(df) -> bool:
 def test_shopper_reports_deal_lines_by_their_number(spark, sf001):
     fact = baskets.fact_from(spark, sf001)
     assert dealt_by_shopper(br.user_product_history(fact))
+    assert dealt_by_shopper(br.user_order_summary(baskets.unique_orders(spark, sf001), fact))
