@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aislewise.plans import basket_reports as br
 from aislewise.plans import baskets, sales
+from aislewise.plans.recommendations import recommend_new_products
 from aislewise.session import scratch_dir
 from aislewise.sources import schemas as S
 from aislewise.sources.layers import LayerStore
@@ -93,3 +94,4 @@ def test_shopper_reports_deal_lines_by_their_number(spark, sf001):
     fact = baskets.fact_from(spark, sf001)
     assert dealt_by_shopper(br.user_product_history(fact))
     assert dealt_by_shopper(br.user_order_summary(baskets.unique_orders(spark, sf001), fact))
+    assert dealt_by_shopper(recommend_new_products(fact, fact.select("user_id")))
