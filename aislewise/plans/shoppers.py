@@ -44,7 +44,7 @@ def replenishment_due(lines: DataFrame, orders: DataFrame, min_orders: int = 3)
 
 
 def segment_basket_mix_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = cut_lineage(fact_from(spark, base_dir))
+    fact = cut_lineage(fact_from(spark, base_dir).select("order_id", "product_id", "department", "user_id", "reordered"))
     return segment_basket_mix(fact, user_segments(shopper_features(unique_orders(spark, base_dir), fact)))
 
 
