@@ -83,3 +83,12 @@ def test_stratified_sample_is_repeatable_and_balanced(spark, sf01):
     for dept, n in sizes.items():
         k = kept.get(dept, 0)
         assert abs(k - n * 0.05) <= 4 * math.sqrt(n * 0.05 * 0.95) + 1
+
+
+def test_sample_reads_the_lines_once(spark):
+    # 20 lines come 100 times each, in blocks of 16 copies, and 1000 lines once.
+    orders = spark.range(3000).select(F.when(F.col("id") < 2000, F.col("id") % 20).otherwise(F.col("id")).alias("order_id"))
+    sample = br.stratified_line_sample(orders, 0.5, block=16)
+    assert "HashAggregate" not in sample._jdf.queryExecution().executedPlan().toString()
+    kept = [r.order_id for r in sample.collect()]
+    assert 880 < sum(x < 20 for x in kept) < 1120 and 420 < sum(x >= 2000 for x in kept) < 580

@@ -4,9 +4,11 @@ All rows here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
+from aislewise.plans import baskets
 from aislewise.plans.baskets import enrich_lines, kpi_aisle_orders, kpi_product_reorder
 from aislewise.plans.sales import clean_sales, kpi_category_sales
 from aislewise.sources import schemas as S
@@ -99,3 +101,14 @@ def test_repeated_keys_multiply_lines(spark):
     rows = enrich_lines(doubled).filter("order_id = 1").collect()
     # order 1 delivered twice doubles its two lines; Basil listed twice doubles again
     assert len(rows) == 2 * 1 + 2 * 2
+
+
+def test_a_long_catalogue_leaves_lines_in_the_task_of_their_order(spark, monkeypatch):
+    known = enrich_lines(basket_tables(spark)).collect()
+    monkeypatch.setattr(baskets, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 3)
+    fact = enrich_lines(basket_tables(spark))
+    assert sorted(fact.collect(), key=str) == sorted(known, key=str)
+    plan = fact.groupBy("order_id").count()._jdf.queryExecution().executedPlan().toString()
+    last_shuffle = re.search(r"Exchange .*", plan).group()
+    assert "ShuffledHashJoin" in plan and "order_id" in last_shuffle and "REPARTITION_BY_NUM" in last_shuffle
