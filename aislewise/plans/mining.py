@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from aislewise.operators.graph import connected_components, weighted_pagerank
 from aislewise.operators.itemsets import (
     association_rules,
+    basket_count,
     default_min_baskets,
     frequent_itemsets,
     item_support,
     pair_counts,
 )
+from aislewise.operators.lookup import small_side
 from aislewise.plans.baskets import ORDER_LINES_ENRICHED_SQL, fact_from
 from aislewise.session import cut_lineage
 
@@ -51,7 +53,7 @@ def product_itemsets(fact: DataFrame, min_orders: int | None = None) -> DataFram
     orders (default: 1% of baskets rounded up, at least 2)."""
     baskets = cut_lineage(baskets_of(fact))
     if min_orders is None:
-        min_orders = default_min_baskets(baskets.select("basket").distinct().count())
+        min_orders = default_min_baskets(basket_count(baskets))
     return frequent_itemsets(baskets, min_orders)
 
 
@@ -61,9 +63,10 @@ def copurchase_edges(fact: DataFrame, min_orders: int = 20, max_share: float | N
     all baskets (near-universal products link everything)."""
     baskets = cut_lineage(baskets_of(fact))
     if max_share is not None:
-        total = baskets.select("basket").distinct().count()
-        common = item_support(baskets).filter(F.col("baskets") > F.lit(max_share * total)).select("item")
-        baskets = baskets.join(common, "item", "left_anti")
+        most = max_share * basket_count(baskets)
+        common = cut_lineage(item_support(baskets).filter(F.col("baskets") > F.lit(most)).select("item"))
+        # Few products can be in so many baskets, so lines are not shuffled for them.
+        baskets = baskets.join(small_side(common), "item", "left_anti")
     return pair_counts(baskets, min_orders).select(
         F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("pair_baskets").alias("weight")
     )
@@ -88,7 +91,7 @@ def aisle_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     baskets with b). The item-level pair counting, with aisles as items."""
     bought = fact.filter(F.col("product_id").isNotNull())
     bought = cut_lineage(bought.select(F.col("order_id").alias("basket"), F.col("aisle").alias("item")).distinct())
-    total = bought.select("basket").distinct().count()
+    total = basket_count(bought)
     aisles = bought.filter(F.col("item").isNotNull())
     pairs = pair_counts(aisles, min_orders)
     support = item_support(aisles)

@@ -22,3 +22,9 @@ def test_long_id_lists_leave_the_rows_in_place(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, rows.join(ids, "id", how).collect()))
         assert found.columns == rows.columns
         assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_lists_of_texts_are_joined(spark):
+    rows, ids = (spark.range(n).selectExpr("CAST(id AS STRING) AS name") for n in (50, 20))
+    for listed, count in ((True, 20), (False, 30)):
+        assert with_ids(rows, ids, listed, max_rows=10).count() == count

@@ -11,8 +11,10 @@ from collections import Counter
 import numpy as np
 
 from aislewise.operators import itemsets
+from aislewise.operators.dealing import dealt
 from aislewise.operators.graph import connected_components, weighted_pagerank
 from aislewise.operators.itemsets import association_rules, frequent_itemsets, pair_counts
+from aislewise.plans import mining
 
 
 def random_baskets(seed=5, n=300, items=25):
@@ -112,3 +114,18 @@ def test_pairing_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
         tasks = [int(n) for n in re.findall(r"hashpartitioning\(basket#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
         assert tasks and min(tasks) > 8
         assert {tuple(r) for r in pairs.collect()} == expected
+
+
+def test_copurchase_counts_baskets_in_tasks_of_few_rows(spark, monkeypatch):
+    baskets = random_baskets()
+    fact = as_frame(spark, baskets).toDF("order_id", "product_id")
+    support = Counter(i for items in baskets.values() for i in items)
+    usual = {i for i, n in support.items() if n <= 0.3 * len(baskets)}
+    counts = Counter(p for items in baskets.values() for p in itertools.combinations(sorted(items & usual), 2))
+    dealings = []
+    monkeypatch.setattr(itemsets, "dealt", lambda rows, *by, **most: (dealings.append(rows.columns), dealt(rows, *by, **most))[1])
+    edges = mining.copurchase_edges(fact, 5, 0.3)
+    assert len(usual) < len(support)
+    assert {(r.src, r.dst): r.weight for r in edges.collect()} == {p: n for p, n in counts.items() if n >= 5}
+    # All baskets, then those of the pruned items, before these are paired.
+    assert dealings == [["basket"], ["basket"], ["item", "basket"]]
