@@ -71,7 +71,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``tolerance * damping / (1 - damping)``. Convergence is tested on the
     checkpoint rounds only, so most rounds add no job of their own.
     """
-    sym = edges.select("src", "dst", "weight").unionByName(
+    edges = cut_lineage(edges.select("src", "dst", "weight"))
+    sym = edges.unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
     out_weight = cut_lineage(sym.groupBy("src").agg(F.sum("weight").alias("_out")))

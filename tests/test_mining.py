@@ -129,3 +129,16 @@ def test_copurchase_counts_baskets_in_tasks_of_few_rows(spark, monkeypatch):
     assert {(r.src, r.dst): r.weight for r in edges.collect()} == {p: n for p, n in counts.items() if n >= 5}
     # All baskets, then those of the pruned items, before these are paired.
     assert dealings == [["basket"], ["basket"], ["item", "basket"]]
+
+
+def test_ranks_read_their_links_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 4), (1, 3, 1)], "src long, dst long, weight long")
+    assert weighted_pagerank(edges.mapInArrow(seen, edges.schema)).count() == 3
+    assert read.value == 3
